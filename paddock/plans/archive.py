@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from paddock import schemas
 from paddock.operators.calendar import pending_keys
-from paddock.operators.common import Seasons
+from paddock.operators.common import Seasons, race_rows
 from paddock.operators.facts import rows_of_events
 from paddock.operators.sqlkey import key_sql
 from paddock.warehouse import Warehouse
@@ -60,3 +60,32 @@ WHERE SessionType = 'R' AND {key_sql()} IN (
     SELECT EventDWKey FROM stored_schedule
     WHERE lower(Session5) = 'race' AND lower(EventDWLoad) = 'n')
 """
+
+
+def append_by_event(df: DataFrame, path: str) -> DataFrame:
+    """Append keyed rows to a table partitioned by event key; returns the table."""
+    (
+        df.hint("rebalance", "EventDWKey")
+        .write.mode("append")
+        .partitionBy("EventDWKey")
+        .parquet(path)
+    )
+    return read_archive(df.sparkSession, path, df.schema)
+
+
+def scan_control_messages(control: DataFrame, path: str) -> DataFrame:
+    """Race-control messages of every landed race, typed as landed (no cast to
+    text, messages unchanged) and tagged with the event key, appended to a
+    messages table partitioned by event."""
+    return append_by_event(race_rows(control), path)
+
+
+def scan_positions(positions: DataFrame, path: str) -> DataFrame:
+    """Car position samples of every landed race (NaN coordinates stay), tagged
+    with the event key, appended to a positions table partitioned by event."""
+    return append_by_event(race_rows(positions), path)
+
+
+CONTROL_MESSAGES_SQL = f"SELECT *, {key_sql()} AS EventDWKey FROM race_control WHERE SessionType = 'R'"
+
+RACE_POSITIONS_SQL = f"SELECT *, {key_sql()} AS EventDWKey FROM car_positions WHERE SessionType = 'R'"

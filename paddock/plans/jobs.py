@@ -102,3 +102,17 @@ def run_archive_pending_results(spark: SparkSession, tables_dir: str) -> DataFra
     return archive.archive_pending_results(
         warehouse, land.results(), new_run_folder(spark, "results-archive")
     )
+
+
+def run_scan_control_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race-control messages of every race, appended to a new messages table."""
+    land = Landing(spark, tables_dir)
+    return archive.scan_control_messages(
+        land.control_messages(), new_run_folder(spark, "control-messages")
+    )
+
+
+def run_scan_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Car positions of every race, appended to a new positions table."""
+    land = Landing(spark, tables_dir)
+    return archive.scan_positions(land.positions(), new_run_folder(spark, "positions"))

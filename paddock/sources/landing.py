@@ -28,10 +28,17 @@ class Landing:
         return self.spark.read.schema(schemas.LANDED[name]).parquet(self.path(name))
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The same table read as a stream of landed files."""
+        """The same table read as a stream of landed files.
+
+        With a file suffix (one file per table, all in the root folder) the
+        stream watches the root for files of that name; with an empty suffix
+        (one folder per table) it watches the table's folder.
+        """
         reader = self.spark.readStream.schema(schemas.LANDED[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if self.suffix:
+            return reader.option("pathGlobFilter", f"{name}{self.suffix}").parquet(self.root)
         return reader.parquet(self.path(name))
 
     # One reader per feed, named after what it holds.

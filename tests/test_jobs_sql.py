@@ -5,6 +5,8 @@ import os
 import pytest
 
 from paddock.plans import archive, jobs, loads, schedule
+from paddock.streaming import jobs as streams
+from paddock.streaming import runs
 from tests.compare import assert_same_bag
 from tests.conftest import data_root
 
@@ -18,6 +20,16 @@ CASES = {
     "backfill_all_seasons": loads.BACKFILL_ALL_SEASONS_SQL,
     "archive_session_feed": archive.QUALIFYING_LAPS_ARCHIVE_SQL,
     "archive_pending_results": archive.PENDING_RESULTS_ARCHIVE_SQL,
+    "scan_control_messages": archive.CONTROL_MESSAGES_SQL,
+    "scan_positions": archive.RACE_POSITIONS_SQL,
+}
+
+STREAMS = {
+    "stream_car_data": streams.CAR_DATA_STREAM_SQL,
+    "stream_race_control": streams.RACE_CONTROL_STREAM_SQL,
+    "stream_weather_summary": streams.WEATHER_SUMMARY_STREAM_SQL,
+    "stream_schedule_sync": streams.SCHEDULE_SYNC_STREAM_SQL,
+    "stream_race_loader": streams.RACE_LOADER_STREAM_SQL,
 }
 
 
@@ -27,3 +39,11 @@ def test_job_matches_sql(spark, name, folder):
     tables = os.path.join(data_root(), folder)
     df = getattr(jobs, f"run_{name}")(spark, tables)
     assert_same_bag(df, tables, CASES[name])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_matches_sql(spark, name, folder):
+    tables = os.path.join(data_root(), folder)
+    df = getattr(runs, f"run_{name}")(spark, tables)
+    assert_same_bag(df, tables, STREAMS[name])
