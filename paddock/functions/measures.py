@@ -26,7 +26,7 @@ def is_moving(gear="nGear", speed="Speed") -> Column:
 
 def is_rain(rainfall="Rainfall") -> Column:
     """Anything but an explicit false counts as rain; null is rain."""
-    return F.coalesce(~_col(rainfall), F.lit(True))
+    return F.coalesce(_col(rainfall), F.lit(True))
 
 
 def flag_is(c, value: str) -> Column:

@@ -130,7 +130,7 @@ def _finite_avg(c: str) -> str:
 
 _WEATHER_AGGS = (
     f"{_finite_avg('AirTemp')}, {_finite_avg('Humidity')}, {_finite_avg('Pressure')}, "
-    "bool_or(coalesce(NOT Rainfall, true)) AS Rainfall, "
+    "bool_or(coalesce(Rainfall, true)) AS Rainfall, "
     f"{_finite_avg('TrackTemp')}, {_finite_avg('WindSpeed')}"
 )
 
