@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all run JVM-side inside codegen."""
 
 from paddock.functions.keys import event_hash_key, event_key, is_race_session, session_key
-from paddock.functions.measures import finite, is_moving, is_rain, flag_is
+from paddock.functions.measures import finite, flag_is, is_moving, is_rain, moving_filter
 from paddock.functions.text import stringify_column
 
 __all__ = [
@@ -11,6 +11,7 @@ __all__ = [
     "is_race_session",
     "finite",
     "is_moving",
+    "moving_filter",
     "is_rain",
     "flag_is",
     "stringify_column",

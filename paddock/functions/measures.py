@@ -24,6 +24,14 @@ def is_moving(gear="nGear", speed="Speed") -> Column:
     return F.coalesce((g > 0) & (s > 0) & ~F.isnan(s), F.lit(False))
 
 
+def moving_filter(gear="nGear", speed="Speed") -> Column:
+    """The moving test as a plain conjunction for WHERE clauses: null rows
+    drop out, and the two comparisons reach the Parquet scan as pushed
+    filters."""
+    g, s = _col(gear), _col(speed)
+    return (g > 0) & (s > 0) & ~F.isnan(s)
+
+
 def is_rain(rainfall="Rainfall") -> Column:
     """Anything but an explicit false counts as rain; null is rain."""
     return F.coalesce(_col(rainfall), F.lit(True))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import is_moving, is_race_session
+from paddock.functions import is_moving, is_race_session, moving_filter
 
 SESSION = ["Season", "EventName", "SessionType"]
 CAR_SESSION = SESSION + ["Driver"]
@@ -77,7 +77,7 @@ def speed_quantiles(telemetry: DataFrame) -> DataFrame:
     """Exact count and sketch-based median / 99th percentile of moving speed per car
     and session; the sketch merges partially, so a hot car is split across tasks."""
     q = (
-        telemetry.where(is_moving())
+        telemetry.where(moving_filter())
         .groupBy(*CAR_SESSION)
         .agg(
             F.count(F.lit(1)).alias("moving"),

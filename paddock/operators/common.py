@@ -21,12 +21,36 @@ def season_filter(c: Column, season: Seasons) -> Column:
     return c.isin([int(s) for s in season])
 
 
+def with_event_key(rows: DataFrame) -> DataFrame:
+    """Tag rows with the event key of their Season and EventName.
+
+    The key is built once per distinct (Season, EventName) and joined back,
+    so the string work (case mapping, space removal, trailing white-space
+    strip) runs per event instead of per sample.  The name table holds one
+    row per event; adaptive execution broadcasts it once it has measured it.
+    A stream cannot join itself, so streaming rows get the key per row.
+    """
+    if rows.isStreaming:
+        return rows.withColumn("EventDWKey", event_key())
+    names = (
+        rows.select("Season", "EventName").distinct().withColumn("EventDWKey", event_key())
+    )
+    r, n = rows.alias("_rows"), names.alias("_names")
+    joined = r.join(
+        n,
+        [
+            F.col("_rows.Season").eqNullSafe(F.col("_names.Season")),
+            F.col("_rows.EventName").eqNullSafe(F.col("_names.EventName")),
+        ],
+        "left",
+    )
+    return joined.select(*[F.col(f"_rows.{c}") for c in rows.columns], F.col("_names.EventDWKey"))
+
+
 def race_rows(feed: DataFrame, season: Seasons = None) -> DataFrame:
     """Rows of race sessions, tagged with the event key of their Season and EventName.
 
     The session-type and season tests are plain column comparisons so that
     they reach the Parquet scan (row-group statistics and partition pruning).
     """
-    return feed.where(is_race_session() & season_filter(F.col("Season"), season)).withColumn(
-        "EventDWKey", event_key()
-    )
+    return with_event_key(feed.where(is_race_session() & season_filter(F.col("Season"), season)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.functions import finite, is_moving, is_rain
+from paddock.functions import finite, is_rain, moving_filter
 from paddock.operators.calendar import pending_keys
 from paddock.operators.common import Seasons, race_rows
 from paddock.operators.sqlkey import key_sql as _k
@@ -44,7 +44,7 @@ def lap_facts(keyed_laps: DataFrame) -> DataFrame:
 def car_facts(keyed_telemetry: DataFrame) -> DataFrame:
     """car_data rows: keyed race-session samples where the car is in gear and moving."""
     return _project(
-        keyed_telemetry.where(is_moving()), schemas.CAR_DATA_SCHEMA, TELEMETRY_RENAMES
+        keyed_telemetry.where(moving_filter()), schemas.CAR_DATA_SCHEMA, TELEMETRY_RENAMES
     )
 
 
@@ -95,7 +95,7 @@ def weather_means_all(weather: DataFrame) -> DataFrame:
 
 def moving_samples(telemetry: DataFrame) -> DataFrame:
     """Samples of any session where the car is in gear and moving; columns unchanged."""
-    return telemetry.where(is_moving())
+    return telemetry.where(moving_filter())
 
 
 def rows_of_events(feed: DataFrame, keys: DataFrame, season: Seasons = None) -> DataFrame:
