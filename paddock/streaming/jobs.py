@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -120,9 +121,30 @@ def stream_schedule_sync(
     return _run(writer, until_done)
 
 
+def _work_list(warehouse: Warehouse, path: str) -> list[str]:
+    """The loader's races: the pending races when the loader first started.
+
+    Kept in a table beside the checkpoint, so a race stays on the list after
+    it is flagged loaded and rows landing later reload it, across restarts.
+    """
+    spark = warehouse.spark
+    try:
+        keys = spark.read.schema("EventDWKey STRING").parquet(path)
+    except AnalysisException:
+        calendar = warehouse.read(schemas.EVENT_SCHEDULE)
+        pending = (
+            calendar.where(flag_is("Session5", "race") & flag_is("EventDWLoad", "n"))
+            .select("EventDWKey")
+            .distinct()
+        )
+        pending.write.mode("errorifexists").parquet(path)
+        keys = spark.read.schema("EventDWKey STRING").parquet(path)
+    return [r.EventDWKey for r in keys.collect()]
+
+
 def stream_race_loader(
     land: Landing, warehouse: Warehouse, checkpoint: str, until_done: bool = True,
-    max_files: int | None = None,
+    max_files: int | None = None, work_list: str | None = None,
 ) -> StreamingQuery:
     """Load each pending race as soon as all four of its feeds have landed.
 
@@ -133,14 +155,7 @@ def stream_race_loader(
     replayed after a restart replaces the same partitions without doubling.
     """
     warehouse.ensure_tables()
-    calendar = warehouse.read(schemas.EVENT_SCHEDULE)
-    eligible = [
-        r.EventDWKey
-        for r in calendar.where(flag_is("Session5", "race") & flag_is("EventDWLoad", "n"))
-        .select("EventDWKey")
-        .distinct()
-        .collect()
-    ]
+    eligible = _work_list(warehouse, work_list or checkpoint.rstrip("/") + "-work-list")
     feeds = land.race_feeds()
     touched = None
     for name in ["session_results", "session_weather", "session_laps", "car_telemetry"]:
