@@ -1,8 +1,8 @@
 """Column expressions shared by the operators; all run JVM-side inside codegen."""
 
 from paddock.functions.keys import event_hash_key, event_key, is_race_session, session_key
-from paddock.functions.measures import finite, flag_is, is_moving, is_rain, moving_filter
-from paddock.functions.text import stringify_column
+from paddock.functions.measures import finite, flag_is, is_moving, is_rain, moving_filter, to_number
+from paddock.functions.text import stringify, stringify_column
 
 __all__ = [
     "event_key",
@@ -15,4 +15,6 @@ __all__ = [
     "is_rain",
     "flag_is",
     "stringify_column",
+    "stringify",
+    "to_number",
 ]

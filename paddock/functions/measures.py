@@ -18,6 +18,12 @@ def finite(c) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
+def to_number(c) -> Column:
+    """A text (or numeric) column read as a finite double; text that is not a
+    number ('None', 'nan', '12abc', 'inf') becomes null instead of failing."""
+    return finite(_col(c).cast("string").try_cast("double"))
+
+
 def is_moving(gear="nGear", speed="Speed") -> Column:
     """True when the car is in gear and moving; null or NaN fails (never null)."""
     g, s = _col(gear), _col(speed)

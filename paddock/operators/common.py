@@ -54,3 +54,23 @@ def race_rows(feed: DataFrame, season: Seasons = None) -> DataFrame:
     they reach the Parquet scan (row-group statistics and partition pruning).
     """
     return with_event_key(feed.where(is_race_session() & season_filter(F.col("Season"), season)))
+
+
+def select_session(
+    feed: DataFrame, season: int, event_name: str, session_type: str = "R"
+) -> DataFrame:
+    """The rows of one session (e.g. the 2021 Spanish race or its qualifying)."""
+    return feed.where(
+        (F.col("Season") == F.lit(season))
+        & (F.col("EventName") == F.lit(event_name))
+        & (F.col("SessionType") == F.lit(session_type))
+    )
+
+
+def union_feeds(*frames: DataFrame) -> DataFrame:
+    """Stack per-driver (or per-session) frames by column name, keeping
+    duplicates; a multi-path scan of the landed files does the same in one read."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.functions.text import stringify_column
+from paddock.functions.text import stringify
 from paddock.operators import analysis, calendar, facts, joins, quality, timeseries
 from paddock.operators.common import Seasons
 from paddock.sources import Landing
@@ -203,8 +203,7 @@ def run_repeated_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stringify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather feed in the all-text staging form."""
-    weather = Landing(spark, tables_dir).weather()
-    return weather.select(*[stringify_column(f, {"Time"}) for f in weather.schema.fields])
+    return stringify(Landing(spark, tables_dir).weather(), {"Time"})
 
 
 def run_telemetry_sample_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,3 +141,27 @@ def test_stringify_matches_pandas(spark, folder):
     )
     got = sorted(tuple(r) for r in reports.run_stringify(spark, tables).collect())
     assert got == want
+
+
+def test_to_number(spark):
+    from paddock.functions import to_number
+
+    values = ["12.5", "1e-05", "nan", "None", "inf", "12abc", None]
+    df = spark.createDataFrame([(v,) for v in values], "t STRING")
+    assert [r[0] for r in df.select(to_number("t")).collect()] == [12.5, 1e-05, None, None, None, None, None]
+
+
+def test_event_key_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("abcXYZ -éÉßñÖÎã") + ["\t", " ", " ", "\u001c", "　", "\n"])
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet, min_size=0, max_size=12), min_size=20, max_size=20))
+    def check(names):
+        df = spark.createDataFrame([(1999, n) for n in names], "Season BIGINT, EventName STRING")
+        got = [r[0] for r in df.select(event_key()).collect()]
+        assert got == [("1999" + n).upper().replace(" ", "").strip() for n in names]
+
+    check()
