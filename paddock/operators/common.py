@@ -21,16 +21,18 @@ def season_filter(c: Column, season: Seasons) -> Column:
     return c.isin([int(s) for s in season])
 
 
-def with_event_key(rows: DataFrame) -> DataFrame:
+def with_event_key(rows: DataFrame, per_event: bool = False) -> DataFrame:
     """Tag rows with the event key of their Season and EventName.
 
-    The key is built once per distinct (Season, EventName) and joined back,
-    so the string work (case mapping, space removal, trailing white-space
-    strip) runs per event instead of per sample.  The name table holds one
-    row per event; adaptive execution broadcasts it once it has measured it.
-    A stream cannot join itself, so streaming rows get the key per row.
+    With ``per_event`` (for the sample feeds, telemetry and positions, with
+    millions of rows per event) the key is built once per distinct (Season,
+    EventName) and joined back, so the string work (case mapping, space
+    removal, trailing white-space strip) runs per event instead of per
+    sample; the name table holds one row per event and adaptive execution
+    broadcasts it once it has measured it.  Small feeds, and streams (which
+    cannot join themselves), get the key per row.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or not per_event:
         return rows.withColumn("EventDWKey", event_key())
     names = (
         rows.select("Season", "EventName").distinct().withColumn("EventDWKey", event_key())
@@ -47,13 +49,17 @@ def with_event_key(rows: DataFrame) -> DataFrame:
     return joined.select(*[F.col(f"_rows.{c}") for c in rows.columns], F.col("_names.EventDWKey"))
 
 
-def race_rows(feed: DataFrame, season: Seasons = None) -> DataFrame:
+def race_rows(feed: DataFrame, season: Seasons = None, per_event: bool | None = None) -> DataFrame:
     """Rows of race sessions, tagged with the event key of their Season and EventName.
 
     The session-type and season tests are plain column comparisons so that
     they reach the Parquet scan (row-group statistics and partition pruning).
+    Sample feeds (those with a SessionTime per car) are keyed per event.
     """
-    return with_event_key(feed.where(is_race_session() & season_filter(F.col("Season"), season)))
+    if per_event is None:
+        per_event = "Driver" in feed.columns and "SessionTime" in feed.columns
+    rows = feed.where(is_race_session() & season_filter(F.col("Season"), season))
+    return with_event_key(rows, per_event)
 
 
 def select_session(
