@@ -21,23 +21,31 @@ def season_filter(c: Column, season: Seasons) -> Column:
     return c.isin([int(s) for s in season])
 
 
+# Most distinct (Season, EventName) pairs a sample feed may hold for its name
+# table to be broadcast; beyond it the key is computed per row instead.
+MAX_BROADCAST_EVENTS = 100_000
+
+
 def with_event_key(rows: DataFrame, per_event: bool = False) -> DataFrame:
     """Tag rows with the event key of their Season and EventName.
 
     With ``per_event`` (for the sample feeds, telemetry and positions, with
     millions of rows per event) the key is built once per distinct (Season,
-    EventName) and joined back, so the string work (case mapping, space
-    removal, trailing white-space strip) runs per event instead of per
-    sample; the name table holds one row per event and adaptive execution
-    broadcasts it once it has measured it.  Small feeds, and streams (which
-    cannot join themselves), get the key per row.
+    EventName) and broadcast-joined back, so the string work (case mapping,
+    space removal, trailing white-space strip) runs per event instead of per
+    sample, and no shuffle on the (hot) event name is ever planned.  The name
+    table is counted first and broadcast only when it holds at most
+    ``MAX_BROADCAST_EVENTS`` rows; otherwise the key is computed per row.
+    Small feeds, and streams (which cannot join themselves), get the key per
+    row.
     """
     if rows.isStreaming or not per_event:
         return rows.withColumn("EventDWKey", event_key())
-    names = (
-        rows.select("Season", "EventName").distinct().withColumn("EventDWKey", event_key())
-    )
-    r, n = rows.alias("_rows"), names.alias("_names")
+    names = rows.select("Season", "EventName").distinct()
+    if names.count() > MAX_BROADCAST_EVENTS:
+        return rows.withColumn("EventDWKey", event_key())
+    names = names.withColumn("EventDWKey", event_key())
+    r, n = rows.alias("_rows"), F.broadcast(names).alias("_names")
     joined = r.join(
         n,
         [
