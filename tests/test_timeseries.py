@@ -101,3 +101,33 @@ def test_merge_car_and_position_bruteforce(spark):
         if r.Source == "pos":
             before = [s for s in car_rows if s["SessionTime"] <= t]
             assert r.nGear == (before[-1] if before else car_rows[0])["nGear"]
+
+
+def test_winners_with_fastest_lap_bruteforce(spark):
+    import os
+
+    from paddock.plans import reports
+    from tests.conftest import data_root
+
+    for folder in ["sf0.001", "odd"]:
+        tables = os.path.join(data_root(), folder)
+        res = pd.read_parquet(os.path.join(tables, "session_results.parquet"))
+        laps = pd.read_parquet(os.path.join(tables, "session_laps.parquet"))
+        res = res[res.SessionType == "R"].copy()
+        res["_pos"] = res.Position.where(~res.Position.isna(), np.inf)
+        res["_num"] = res.DriverNumber.fillna("￿")
+        res = res.sort_values(["Season", "EventName", "_pos", "_num"])
+        res["rank"] = res.groupby(["Season", "EventName"]).cumcount() + 1
+        ok = laps[(laps.SessionType == "R") & laps.IsAccurate.fillna(False).astype(bool) & laps.LapTime.notna()]
+        best = ok.sort_values(["LapTime", "LapNumber"]).groupby(["Season", "EventName", "DriverNumber"], dropna=False).head(1)
+        key = ["Season", "EventName", "DriverNumber"]
+        merged = res.merge(best[key + ["LapNumber", "LapTime"]], on=key, how="left")
+        want = set()
+        for r in merged.itertuples():
+            lap = (r.LapNumber, int(r.LapTime)) if r.rank == 1 and not pd.isna(r.LapTime) else (None, None)
+            want.add((r.Season, r.EventName, r.DriverNumber, r.rank) + lap)
+        got = {
+            (r.Season, r.EventName, r.DriverNumber, r.rank, r.FastestLapNumber, r.FastestLapTime)
+            for r in reports.run_enrich_matching_rows(spark, tables).collect()
+        }
+        assert got == want
