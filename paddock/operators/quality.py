@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions import event_key, flag_is
+from paddock.functions import event_key, flag_is, is_race_session
 from paddock.operators.calendar import pending_keys
-from paddock.operators.common import Seasons, race_rows
+from paddock.operators.common import Seasons, season_filter
 from paddock.operators.sqlkey import key_sql as _k
 
 SESSION = ["Season", "EventName", "SessionType"]
@@ -47,11 +47,24 @@ def session_feed_coverage(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def race_feed_counts(feeds: dict[str, DataFrame], season: Seasons = None) -> DataFrame:
-    """Race-session row counts per event key for each feed, 0 where a feed has none."""
-    counts = {
-        name: race_rows(feed, season).groupBy("EventDWKey").agg(F.count(F.lit(1)).alias("_n"))
-        for name, feed in feeds.items()
-    }
+    """Race-session row counts per event key for each feed, 0 where a feed has none.
+
+    Rows are counted per raw (Season, EventName) first, with partial
+    aggregation on the scanned columns; the key is then built on that small
+    table, so no per-row key is ever computed.
+    """
+    counts = {}
+    for name, feed in feeds.items():
+        per_name = (
+            feed.where(is_race_session() & season_filter(F.col("Season"), season))
+            .groupBy("Season", "EventName")
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
+        counts[name] = (
+            per_name.withColumn("EventDWKey", event_key())
+            .groupBy("EventDWKey")
+            .agg(F.sum("_n").alias("_n"))
+        )
     return _stack_counts(counts, ["EventDWKey"])
 
 
