@@ -33,7 +33,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--key", action="append", default=[])
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"paddock-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"paddock-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     land = Landing(spark, args.landing, args.suffix)
     warehouse = Warehouse(spark, args.warehouse)
     season = args.season
