@@ -139,6 +139,55 @@ def driver_session_telemetry(telemetry: DataFrame) -> DataFrame:
     )
 
 
+
+def stint_summary(laps: DataFrame) -> DataFrame:
+    """Per driver, race and stint: laps run, first and last lap, the tyre
+    compound of the stint's first lap, and the mean accurate lap time.
+
+    Exact repeated lap rows count once.  The compound comes from a
+    ``min(struct)`` over (LapNumber, Compound), so the aggregate stays partial.
+    """
+    race = laps.where(is_race_session()).dropDuplicates()
+    accurate = (F.col("IsAccurate") == F.lit(True)) & F.col("LapTime").isNotNull()
+    out = race.groupBy("Season", "EventName", "DriverNumber", "Stint").agg(
+        F.countDistinct("LapNumber").alias("laps"),
+        F.min("LapNumber").alias("first_lap"),
+        F.max("LapNumber").alias("last_lap"),
+        F.min(F.when(F.col("LapNumber").isNotNull(), F.struct("LapNumber", "Compound"))).alias("_first"),
+        F.avg(F.when(accurate, F.col("LapTime"))).alias("mean_lap_time"),
+    )
+    return out.select(
+        "Season",
+        "EventName",
+        "DriverNumber",
+        "Stint",
+        "laps",
+        "first_lap",
+        "last_lap",
+        F.col("_first.Compound").alias("compound"),
+        "mean_lap_time",
+    )
+
+
+def position_changes(results: DataFrame) -> DataFrame:
+    """Grid versus finishing position per car in every race (exact repeats once).
+
+    places_gained is grid minus finish when both are finite numbers and the
+    car started from the grid (GridPosition > 0); a pit-lane start or a
+    missing position gives null.
+    """
+    race = results.where(is_race_session()).dropDuplicates()
+    grid, finish = _no_nan("GridPosition"), _no_nan("Position")
+    return race.select(
+        "Season",
+        "EventName",
+        "DriverNumber",
+        F.col("GridPosition").alias("grid"),
+        F.col("Position").alias("finish"),
+        F.when((grid > 0) & finish.isNotNull(), grid - finish).alias("places_gained"),
+        F.col("Status").alias("status"),
+    )
+
 # Reference SQL (DuckDB, tables registered as views under their landed names).
 TOP_RESULTS_SQL = """
 SELECT Season, EventName, SessionType, CAST(rank AS INTEGER) AS rank, DriverNumber, FullName,
@@ -217,3 +266,21 @@ SELECT Season, EventName, SessionType, Driver, count(*) AS samples,
            AS mean_moving_speed
 FROM car_telemetry GROUP BY Season, EventName, SessionType, Driver
 """
+
+STINT_SUMMARY_SQL = """
+SELECT Season, EventName, DriverNumber, Stint, count(DISTINCT LapNumber) AS laps,
+       min(LapNumber) AS first_lap, max(LapNumber) AS last_lap,
+       arg_min(Compound, LapNumber) FILTER (WHERE LapNumber IS NOT NULL) AS compound,
+       avg(CASE WHEN IsAccurate AND LapTime IS NOT NULL THEN LapTime END) AS mean_lap_time
+FROM (SELECT DISTINCT * FROM session_laps WHERE SessionType = 'R')
+GROUP BY Season, EventName, DriverNumber, Stint
+"""
+
+POSITION_CHANGES_SQL = """
+SELECT Season, EventName, DriverNumber, GridPosition AS grid, Position AS finish,
+       CASE WHEN (isfinite(GridPosition) OR isinf(GridPosition)) AND GridPosition > 0
+                 AND (isfinite(Position) OR isinf(Position))
+            THEN GridPosition - Position END AS places_gained,
+       Status AS status
+FROM (SELECT DISTINCT * FROM session_results WHERE SessionType = 'R')
+"""

@@ -227,3 +227,13 @@ def run_enrich_matching_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race results where only each winner carries their fastest lap."""
     land = Landing(spark, tables_dir)
     return joins.winners_with_fastest_lap(land.results(), land.laps())
+
+
+def run_stint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laps, compound and mean lap time of every stint of every race."""
+    return analysis.stint_summary(Landing(spark, tables_dir).laps())
+
+
+def run_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid versus finishing position per car and race."""
+    return analysis.position_changes(Landing(spark, tables_dir).results())

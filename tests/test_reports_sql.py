@@ -37,6 +37,8 @@ CASES = {
     "driver_identity_map": analysis.DRIVER_IDENTITY_MAP_SQL,
     "race_incident_counts": analysis.RACE_INCIDENT_COUNTS_SQL,
     "driver_session_telemetry": analysis.DRIVER_SESSION_TELEMETRY_SQL,
+    "stint_summary": analysis.STINT_SUMMARY_SQL,
+    "position_changes": analysis.POSITION_CHANGES_SQL,
     "session_feed_coverage": quality.SESSION_FEED_COVERAGE_SQL,
     "missing_feed_report": quality.MISSING_FEED_REPORT_SQL,
     "loaded_races_with_feeds": quality.LOADED_RACES_WITH_FEEDS_SQL,
