@@ -57,7 +57,11 @@ def telemetry_sample_gaps(telemetry: DataFrame, bucket_us: int = GAP_BUCKET_US)
 
 
 def laps_with_telemetry(
-    telemetry: DataFrame, laps: DataFrame, bucket_us: int = LAP_BUCKET_US
+    telemetry: DataFrame,
+    laps: DataFrame,
+    bucket_us: int = LAP_BUCKET_US,
+    carry: tuple[str, ...] = ("Date", "SessionTime", "Speed", "nGear"),
+    flag_matches: bool = False,
 ) -> DataFrame:
     """Every telemetry sample with the lap it was recorded in.
 
@@ -93,12 +97,10 @@ def laps_with_telemetry(
             ),
         )
     )
+    carry = tuple(dict.fromkeys(("SessionTime",) + tuple(carry)))
     samples = telemetry.select(
         *CAR_SESSION,
-        "Date",
-        "SessionTime",
-        "Speed",
-        "nGear",
+        *carry,
         F.monotonically_increasing_id().alias("_row"),
         _bucket("SessionTime", bucket_us).alias("_b"),
     )
@@ -109,10 +111,7 @@ def laps_with_telemetry(
     ]
     joined = s.join(l, cond, "left")
     best = joined.groupBy(*[F.col(f"s.{c}") for c in CAR_SESSION + ["_b", "_row"]]).agg(
-        F.first("s.Date").alias("Date"),
-        F.first("s.SessionTime").alias("SessionTime"),
-        F.first("s.Speed").alias("Speed"),
-        F.first("s.nGear").alias("nGear"),
+        *[F.first(f"s.{c}").alias(c) for c in carry],
         F.max(
             F.when(
                 F.col("l.LapStartTime").isNotNull(),
@@ -125,14 +124,37 @@ def laps_with_telemetry(
             )
         ).alias("_lap"),
     )
+    ordered = [c for c in ("Date", "SessionTime") if c in carry] + [
+        c for c in carry if c not in ("Date", "SessionTime")
+    ]
     return best.select(
         *CAR_SESSION,
-        "Date",
-        "SessionTime",
-        "Speed",
-        "nGear",
+        *ordered,
         F.col("_lap.LapNumber").alias("LapNumber"),
         F.col("_lap.Stint").alias("Stint"),
+        *([F.col("_lap").isNotNull().alias("InLap")] if flag_matches else []),
+    )
+
+
+def lap_profiles(telemetry: DataFrame, laps: DataFrame, bucket_us: int = LAP_BUCKET_US):
+    """Per car, session and lap: samples recorded in the lap, mean and top
+    speed, and the shares of samples at full throttle (>= 99 %) and braking.
+
+    Samples are matched to laps as in ``laps_with_telemetry``; samples outside
+    every lap are left out.  Speeds skip NaN; shares are over the samples
+    whose throttle or brake value is known.
+    """
+    matched = laps_with_telemetry(
+        telemetry, laps, bucket_us, ("SessionTime", "Speed", "Throttle", "Brake"), flag_matches=True
+    ).where(F.col("InLap"))
+    speed = F.when(~F.isnan("Speed"), F.col("Speed"))
+    throttle = F.when(~F.isnan("Throttle"), F.col("Throttle"))
+    return matched.groupBy(*CAR_SESSION, "LapNumber").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.avg(speed).alias("mean_speed"),
+        F.max(speed).alias("top_speed"),
+        F.avg(F.when(throttle.isNotNull(), (throttle >= 99).cast("double"))).alias("full_throttle_share"),
+        F.avg(F.col("Brake").cast("double")).alias("braking_share"),
     )
 
 
@@ -267,3 +289,23 @@ SELECT t.Season, t.EventName, t.SessionType, t.Driver, t.Date, t.SessionTime, t.
        m.LapNumber, m.Stint
 FROM t LEFT JOIN m ON m.rid = t.rid AND m.rn = 1
 """
+
+LAP_PROFILES_SQL = """
+WITH t AS (SELECT *, row_number() OVER () AS rid FROM car_telemetry),
+l AS (SELECT DISTINCT Season, EventName, SessionType, DriverNumber, LapStartTime, Time AS lap_end,
+             LapNumber, Stint FROM session_laps
+      WHERE LapStartTime IS NOT NULL AND Time IS NOT NULL),
+m AS (SELECT t.rid, l.LapNumber,
+             row_number() OVER (PARTITION BY t.rid ORDER BY l.LapStartTime DESC, l.LapNumber) AS rn
+      FROM t JOIN l ON l.Season = t.Season AND l.EventName = t.EventName
+        AND l.SessionType = t.SessionType AND l.DriverNumber = t.Driver
+        AND l.LapStartTime <= t.SessionTime AND l.lap_end > t.SessionTime)
+SELECT t.Season, t.EventName, t.SessionType, t.Driver, m.LapNumber, count(*) AS samples,
+       avg(CASE WHEN isfinite(t.Speed) OR isinf(t.Speed) THEN t.Speed END) AS mean_speed,
+       max(CASE WHEN isfinite(t.Speed) OR isinf(t.Speed) THEN t.Speed END) AS top_speed,
+       avg(CASE WHEN isfinite(t.Throttle) OR isinf(t.Throttle)
+                THEN CASE WHEN t.Throttle >= 99 THEN 1.0 ELSE 0.0 END END) AS full_throttle_share,
+       avg(CAST(t.Brake AS DOUBLE)) AS braking_share
+FROM t JOIN m ON m.rid = t.rid AND m.rn = 1
+GROUP BY t.Season, t.EventName, t.SessionType, t.Driver, m.LapNumber
+"""

@@ -237,3 +237,9 @@ def run_stint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid versus finishing position per car and race."""
     return analysis.position_changes(Landing(spark, tables_dir).results())
+
+
+def run_lap_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed, throttle and braking profile of every lap from its telemetry."""
+    land = Landing(spark, tables_dir)
+    return timeseries.lap_profiles(land.telemetry(), land.laps())

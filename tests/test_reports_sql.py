@@ -45,6 +45,7 @@ CASES = {
     "repeated_feed_rows": quality.REPEATED_FEED_ROWS_SQL,
     "telemetry_sample_gaps": timeseries.TELEMETRY_SAMPLE_GAPS_SQL,
     "laps_with_telemetry": timeseries.LAPS_WITH_TELEMETRY_SQL,
+    "lap_profiles": timeseries.LAP_PROFILES_SQL,
 }
 
 
