@@ -31,6 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--suffix", default="")
     parser.add_argument("--season", type=int, action="append")
     parser.add_argument("--key", action="append", default=[])
+    parser.add_argument(
+        "--seasons-per-pass", type=int, default=1,
+        help="backfill: seasons loaded per pass (each pass is a complete, restartable season load)",
+    )
     args = parser.parse_args(argv)
 
     spark = (
@@ -49,7 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "load-pending":
         print(json.dumps(loads.load_pending_races(warehouse, land.race_feeds(), season)))
     elif args.job == "backfill":
-        loads.backfill_all_seasons(warehouse, land.calendar(), land.race_feeds())
+        loads.backfill_all_seasons(
+            warehouse, land.calendar(), land.race_feeds(), args.seasons_per_pass
+        )
         print(json.dumps({"job": "backfill"}))
     else:
         counts = loads.reload_race(warehouse, land.race_feeds(), args.key)
