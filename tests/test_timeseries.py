@@ -118,7 +118,7 @@ def test_winners_with_fastest_lap_bruteforce(spark):
         res["_num"] = res.DriverNumber.fillna("￿")
         res = res.sort_values(["Season", "EventName", "_pos", "_num"])
         res["rank"] = res.groupby(["Season", "EventName"]).cumcount() + 1
-        ok = laps[(laps.SessionType == "R") & laps.IsAccurate.fillna(False).astype(bool) & laps.LapTime.notna()]
+        ok = laps[(laps.SessionType == "R") & laps.IsAccurate.eq(True) & laps.LapTime.notna()]
         best = ok.sort_values(["LapTime", "LapNumber"]).groupby(["Season", "EventName", "DriverNumber"], dropna=False).head(1)
         key = ["Season", "EventName", "DriverNumber"]
         merged = res.merge(best[key + ["LapNumber", "LapTime"]], on=key, how="left")
