@@ -131,3 +131,28 @@ def test_winners_with_fastest_lap_bruteforce(spark):
             for r in reports.run_enrich_matching_rows(spark, tables).collect()
         }
         assert got == want
+
+
+def test_merge_keeps_every_sample_and_its_own_values_on_odd_tables(spark):
+    import math
+    import os
+    from collections import Counter
+
+    from paddock.plans import reports
+    from paddock.sources import Landing
+    from tests.conftest import data_root
+
+    tables = os.path.join(data_root(), "odd")
+    land = Landing(spark, tables)
+    merged = reports.run_merge_car_and_position(spark, tables)
+
+    def bag(rows):
+        return Counter(tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows)
+
+    key = ["Season", "EventName", "SessionType", "Driver", "Date", "SessionTime"]
+    car_cols = key + ["RPM", "Speed", "Throttle", "nGear", "Brake", "DRS"]
+    pos_cols = key + ["X", "Y", "Z", "Status"]
+    got_car = merged.where("Source = 'car'").select(*car_cols).collect()
+    got_pos = merged.where("Source = 'pos'").select(*pos_cols).collect()
+    assert bag(got_car) == bag(land.telemetry().select(*car_cols).collect())
+    assert bag(got_pos) == bag(land.positions().select(*pos_cols).collect())
