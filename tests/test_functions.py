@@ -17,6 +17,7 @@ from tests import fixtures as fx
 from tests.conftest import data_root
 
 
+# Event names below are made up for the test (some echo real race names).
 @pytest.mark.parametrize(
     "season,name,key",
     [
