@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from paddock.functions import text
 from paddock.operators import analysis, calendar, facts, quality, timeseries
 from paddock.plans import reports
 from tests.compare import assert_same_bag
@@ -45,6 +46,7 @@ CASES = {
     "repeated_feed_rows": quality.REPEATED_FEED_ROWS_SQL,
     "telemetry_sample_gaps": timeseries.TELEMETRY_SAMPLE_GAPS_SQL,
     "laps_with_telemetry": timeseries.LAPS_WITH_TELEMETRY_SQL,
+    "stringify": text.WEATHER_TEXT_SQL,
     "lap_profiles": timeseries.LAP_PROFILES_SQL,
 }
 
