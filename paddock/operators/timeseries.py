@@ -56,21 +56,31 @@ def telemetry_sample_gaps(telemetry: DataFrame, bucket_us: int = GAP_BUCKET_US)
     )
 
 
-def laps_with_telemetry(
-    telemetry: DataFrame,
-    laps: DataFrame,
-    bucket_us: int = LAP_BUCKET_US,
-    carry: tuple[str, ...] = ("Date", "SessionTime", "Speed", "nGear"),
-    flag_matches: bool = False,
-) -> DataFrame:
-    """Every telemetry sample with the lap it was recorded in.
+def _spread(df: DataFrame, lo: str, hi_exclusive: str, width: int) -> DataFrame:
+    """One row per time bucket that the interval [lo, hi) touches."""
+    return df.withColumn(
+        "_b",
+        F.explode(
+            F.sequence(
+                _bucket(lo, width),
+                F.floor((F.col(hi_exclusive) - 1) / F.lit(width)).cast("long"),
+            )
+        ),
+    )
 
-    A lap of the same session and car matches when it started at or before the
-    sample's SessionTime and ended after it; of several, the latest start wins,
-    then the lower lap number.  Laps are exploded over the buckets they span
-    and joined on (session, car, bucket) with the range test.
+
+def lap_segments(laps: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
+    """Disjoint time segments of each car and session, each with the lap that
+    owns it: of the laps covering the segment, the latest start, then the
+    lower lap number (repeated lap rows count once).
+
+    Segment edges are all lap starts and ends of the car and session, so a
+    lap either covers a segment whole or not at all.  Covering laps are found
+    with an equi-join on (car, session, bucket), so a segment meets only the
+    laps near it.  All of this runs on the lap feed, which is small next to the
+    samples.
     """
-    lap_spans = (
+    spans = (
         laps.where(
             F.col("LapStartTime").isNotNull()
             & F.col("Time").isNotNull()
@@ -87,52 +97,72 @@ def laps_with_telemetry(
             "Stint",
         )
         .distinct()
-        .withColumn(
-            "_b",
-            F.explode(
-                F.sequence(
-                    _bucket("LapStartTime", bucket_us),
-                    F.floor((F.col("_end") - 1) / F.lit(bucket_us)).cast("long"),
-                )
-            ),
-        )
     )
-    carry = tuple(dict.fromkeys(("SessionTime",) + tuple(carry)))
-    samples = telemetry.select(
-        *CAR_SESSION,
-        *carry,
-        F.monotonically_increasing_id().alias("_row"),
-        _bucket("SessionTime", bucket_us).alias("_b"),
+    edges = (
+        spans.select(*CAR_SESSION, F.col("LapStartTime").alias("_lo"))
+        .unionByName(spans.select(*CAR_SESSION, F.col("_end").alias("_lo")))
+        .distinct()
     )
-    s, l = samples.alias("s"), lap_spans.alias("l")
-    cond = [F.col(f"s.{c}") == F.col(f"l.{c}") for c in CAR_SESSION + ["_b"]] + [
-        F.col("l.LapStartTime") <= F.col("s.SessionTime"),
-        F.col("l._end") > F.col("s.SessionTime"),
-    ]
-    joined = s.join(l, cond, "left")
-    best = joined.groupBy(*[F.col(f"s.{c}") for c in CAR_SESSION + ["_b", "_row"]]).agg(
-        *[F.first(f"s.{c}").alias(c) for c in carry],
+    segments = edges.withColumn(
+        "_hi", F.lead("_lo").over(Window.partitionBy(*CAR_SESSION).orderBy("_lo"))
+    ).where(F.col("_hi").isNotNull())
+    s = _spread(segments, "_lo", "_hi", bucket_us).alias("s")
+    l = _spread(spans, "LapStartTime", "_end", bucket_us).alias("l")
+    cover = s.join(
+        l,
+        [F.col(f"s.{c}") == F.col(f"l.{c}") for c in CAR_SESSION + ["_b"]]
+        + [F.col("l.LapStartTime") <= F.col("s._lo"), F.col("l._end") >= F.col("s._hi")],
+    )
+    owner = cover.groupBy(*[F.col(f"s.{c}") for c in CAR_SESSION + ["_lo", "_hi"]]).agg(
         F.max(
-            F.when(
-                F.col("l.LapStartTime").isNotNull(),
-                F.struct(
-                    F.col("l.LapStartTime").alias("start"),
-                    (-F.col("l.LapNumber")).alias("neg_lap"),
-                    F.col("l.LapNumber").alias("LapNumber"),
-                    F.col("l.Stint").alias("Stint"),
-                ),
+            F.struct(
+                F.col("l.LapStartTime").alias("start"),
+                (-F.col("l.LapNumber")).alias("neg_lap"),
+                F.col("l.LapNumber").alias("LapNumber"),
+                F.col("l.Stint").alias("Stint"),
             )
-        ).alias("_lap"),
+        ).alias("_lap")
+    )
+    return owner.select(*CAR_SESSION, "_lo", "_hi", "_lap.LapNumber", "_lap.Stint")
+
+
+def laps_with_telemetry(
+    telemetry: DataFrame,
+    laps: DataFrame,
+    bucket_us: int = LAP_BUCKET_US,
+    carry: tuple[str, ...] = ("Date", "SessionTime", "Speed", "nGear"),
+    flag_matches: bool = False,
+) -> DataFrame:
+    """Every telemetry sample with the lap it was recorded in.
+
+    A lap of the same session and car matches when it started at or before the
+    sample's SessionTime and ended after it; of several, the latest start wins,
+    then the lower lap number.  The laps are first cut into disjoint owned
+    segments (``lap_segments``), so each sample meets at most one segment: a
+    left equi-join on (session, car, bucket) with a range test, and no
+    per-sample aggregation.  Samples outside every lap, or without a
+    SessionTime, get null.
+    """
+    carry = tuple(dict.fromkeys(("SessionTime",) + tuple(carry)))
+    owned = _spread(lap_segments(laps, bucket_us), "_lo", "_hi", bucket_us).alias("o")
+    samples = telemetry.select(
+        *CAR_SESSION, *carry, _bucket("SessionTime", bucket_us).alias("_b")
+    ).alias("t")
+    joined = samples.join(
+        owned,
+        [F.col(f"t.{c}") == F.col(f"o.{c}") for c in CAR_SESSION + ["_b"]]
+        + [F.col("o._lo") <= F.col("t.SessionTime"), F.col("o._hi") > F.col("t.SessionTime")],
+        "left",
     )
     ordered = [c for c in ("Date", "SessionTime") if c in carry] + [
         c for c in carry if c not in ("Date", "SessionTime")
     ]
-    return best.select(
-        *CAR_SESSION,
-        *ordered,
-        F.col("_lap.LapNumber").alias("LapNumber"),
-        F.col("_lap.Stint").alias("Stint"),
-        *([F.col("_lap").isNotNull().alias("InLap")] if flag_matches else []),
+    return joined.select(
+        *[F.col(f"t.{c}") for c in CAR_SESSION],
+        *[F.col(f"t.{c}") for c in ordered],
+        F.col("o.LapNumber").alias("LapNumber"),
+        F.col("o.Stint").alias("Stint"),
+        *([F.col("o._lo").isNotNull().alias("InLap")] if flag_matches else []),
     )
 
 
