@@ -129,9 +129,13 @@ def rescheduled_events(calendar: DataFrame, stored: DataFrame) -> DataFrame:
     fetched = keyed_calendar(calendar)
     latest = fetched.groupBy("EventDWKey").agg(F.max("FetchedAt").alias("FetchedAt"))
     in_latest = fetched.join(latest, ["EventDWKey", "FetchedAt"], "left_semi")
-    fetched_pairs = in_latest.select("EventDWKey", "EventDate").distinct()
+    # Sets of dates: a null date is no value, as in SQL set aggregates.
+    fetched_pairs = (
+        in_latest.where(F.col("EventDate").isNotNull()).select("EventDWKey", "EventDate").distinct()
+    )
     stored_pairs = (
-        stored.select("EventDWKey", "EventDate")
+        stored.where(F.col("EventDate").isNotNull())
+        .select("EventDWKey", "EventDate")
         .join(latest.select("EventDWKey"), "EventDWKey", "left_semi")
         .distinct()
     )
@@ -139,7 +143,7 @@ def rescheduled_events(calendar: DataFrame, stored: DataFrame) -> DataFrame:
     paired = f.join(
         s,
         (F.col("f.EventDWKey") == F.col("s.EventDWKey"))
-        & F.col("f.EventDate").eqNullSafe(F.col("s.EventDate")),
+        & (F.col("f.EventDate") == F.col("s.EventDate")),
         "full_outer",
     )
     # A key differs when one of its dates is on one side only; the key must be
