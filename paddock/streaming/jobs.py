@@ -83,7 +83,9 @@ def stream_weather_summary(
     The aggregation state (counts, sums, rain flag per session) lives in the
     checkpointed state store; each batch rewrites the whole summary table, one
     row per session, so a replayed batch writes the same table again.  No
-    watermark: late samples are never dropped.
+    watermark: late samples are never dropped.  The rewrite is not atomic for
+    a reader that lists the folder mid-batch; the table holds one row per
+    session, so it stays small however many samples land.
     """
     summary = weather_summary(land.stream("session_weather", max_files), SESSION, with_samples=True)
 
