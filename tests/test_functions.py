@@ -166,3 +166,26 @@ def test_event_key_property(spark):
         assert got == [("1999" + n).upper().replace(" ", "").strip() for n in names]
 
     check()
+
+
+def test_rescheduled_events_compare_date_sets(spark):
+    from paddock.operators.calendar import rescheduled_events
+
+    a, b, c = "Alpha Grand Prix", "Bravo Grand Prix", "Charlie Grand Prix"
+    fetched = [
+        fx.event(2021, a, 1, 7, fetched=1),
+        fx.event(2021, a, 1, 9, fetched=2),  # A moved in the latest fetch
+        fx.event(2021, b, 2, 14, fetched=2),  # B unchanged
+        dict(fx.event(2021, c, 3, 21, fetched=2), EventDate=None),  # C lost its date
+    ]
+    stored = [
+        {"EventDWKey": "2021ALPHAGRANDPRIX", "EventYear": 2021, "EventDate": fx.event(2021, a, 1, 7)["EventDate"]},
+        {"EventDWKey": "2021BRAVOGRANDPRIX", "EventYear": 2021, "EventDate": fx.event(2021, b, 2, 14)["EventDate"]},
+        {"EventDWKey": "2021CHARLIEGRANDPRIX", "EventYear": 2021, "EventDate": fx.event(2021, c, 3, 21)["EventDate"]},
+        {"EventDWKey": "2021NOTFETCHED", "EventYear": 2021, "EventDate": None},
+    ]
+    out = rescheduled_events(
+        fx.frame(spark, schemas.RACE_CALENDAR, fetched), fx.frame(spark, schemas.EVENT_SCHEDULE_SCHEMA, stored)
+    ).collect()
+    got = {(r.EventDWKey, r.stored_date.day, r.fetched_date.day if r.fetched_date else None) for r in out}
+    assert got == {("2021ALPHAGRANDPRIX", 7, 9), ("2021CHARLIEGRANDPRIX", 21, None)}
