@@ -12,9 +12,9 @@ from tests.conftest import data_root
 def test_archive_appends_again_on_rerun(spark, scratch):
     land = Landing(spark, os.path.join(data_root(), "odd"))
     path = os.path.join(scratch, "laps-archive")
-    first = archive.archive_session_feed(land.laps(), "Q", path).count()
-    expected = land.laps().where(F.col("SessionType") == "Q").count()
-    assert first == expected
-    second = archive.archive_session_feed(land.laps(), "Q", path)
+    first = archive.archive_session_feed(land.laps(), "T1", path).count()
+    expected = land.laps().where(F.col("SessionType") == "T1").count()
+    assert expected > 0 and first == expected
+    second = archive.archive_session_feed(land.laps(), "T1", path)
     assert second.count() == 2 * expected
     assert second.columns == land.laps().columns
