@@ -18,3 +18,21 @@ def test_archive_appends_again_on_rerun(spark, scratch):
     second = archive.archive_session_feed(land.laps(), "T1", path)
     assert second.count() == 2 * expected
     assert second.columns == land.laps().columns
+
+
+def test_backfill_in_passes_equals_one_pass_and_reruns_change_nothing(spark):
+    from paddock import schemas
+    from paddock.plans import jobs, loads
+
+    land = Landing(spark, os.path.join(data_root(), "sf0.001"))
+
+    def contents(wh):
+        return {t: sorted(map(repr, wh.read(t).collect())) for t in schemas.WAREHOUSE}
+
+    one = jobs.fresh_warehouse(spark, land)
+    loads.backfill_all_seasons(one, land.calendar(), land.race_feeds())
+    passes = jobs.fresh_warehouse(spark, land)
+    loads.backfill_all_seasons(passes, land.calendar(), land.race_feeds(), seasons_per_pass=10)
+    assert contents(passes) == contents(one)
+    loads.backfill_all_seasons(passes, land.calendar(), land.race_feeds(), seasons_per_pass=10)
+    assert contents(passes) == contents(one)
