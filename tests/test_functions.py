@@ -189,3 +189,26 @@ def test_rescheduled_events_compare_date_sets(spark):
     ).collect()
     got = {(r.EventDWKey, r.stored_date.day, r.fetched_date.day if r.fetched_date else None) for r in out}
     assert got == {("2021ALPHAGRANDPRIX", 7, 9), ("2021CHARLIEGRANDPRIX", 21, None)}
+
+
+def test_double_text_matches_python_on_measure_like_values(spark):
+    """Values with up to 12 significant digits (what a sensor or timing feed
+    holds) print exactly as Python prints them."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    measures = st.builds(
+        lambda m, e, neg: (-1 if neg else 1) * m * 10.0 ** e,
+        st.integers(min_value=0, max_value=999_999_999_999),
+        st.integers(min_value=-20, max_value=20),
+        st.booleans(),
+    )
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(measures, min_size=200, max_size=200))
+    def check(values):
+        df = spark.createDataFrame([(float(v),) for v in values], "x DOUBLE")
+        got = [r[0] for r in df.select(double_text("x")).collect()]
+        assert got == [str(float(v)) for v in values]
+
+    check()
