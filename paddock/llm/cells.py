@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +29,31 @@ def paired_cells(members: DataFrame, key: str, member: str, most: int) -> DataFr
         .withColumn("high", F.greatest("part", "other"))
         .drop("other", "parts")
     )
+
+
+def in_cells(cells: DataFrame, compare: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """``compare`` applied to each cell (key, low, high), given and returned as arrays by column name.
+
+    A task works through its cells one after the other and holds one batch of rows and one cell.
+    """
+    cell = ["key", "low", "high"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_cell = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([b for b in (open_cell, batch) if b is not None and len(b)] or [pa.RecordBatch.from_pydict({"key": []})])
+            if not len(rows):
+                continue
+            columns = {c: rows.column(c).to_numpy() for c in rows.column_names}
+            cuts = np.flatnonzero(np.any([columns[c][1:] != columns[c][:-1] for c in cell], axis=0)) + 1
+            starts = [0, *cuts.tolist(), len(rows)]
+            if batch is not None:
+                open_cell = rows.slice(starts[-2]).combine_chunks().to_batches()[0]
+                starts.pop()
+            found = [compare({c: v[a:b] for c, v in columns.items()}) for a, b in zip(starts[:-1], starts[1:])]
+            found = [f for f in found if len(next(iter(f.values())))]
+            if found:
+                yield pa.RecordBatch.from_pydict({c: np.concatenate([f[c] for f in found]) for c in found[0]})
+
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(tasks, *cell).sortWithinPartitions(*cell).mapInArrow(work, schema)

@@ -16,16 +16,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from paddock.llm.frames import saved
 
-WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 256  # cells of one size class; a power of two
 
 
-def word_count(text: str) -> F.Column:
-    """Words of a text column; 0 for null."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
+@F.arrow_udf(LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Words of a text column: what ASCII white space separates; 0 for null."""
+    return pa.array([len((text.as_py() or "").encode("utf-8", "replace").split()) for text in texts], pa.int64())
 
 
 def source_targets(
@@ -65,44 +69,43 @@ def source_targets(
 
 
 def with_copies(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17
+    docs: DataFrame,
+    keep: Sequence[str] = ("*",),
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 17,
 ) -> DataFrame:
-    """How often the mix takes each document.
+    """How often the mix takes each document of (doc_id, text, source).
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns come back in the
-    struct ``doc``, beside ``size``, ``source_size``, ``target`` and ``copies``.  Null and
-    empty texts have size 0 and can be taken like others; a null source is a source.
-    Equal rows are told apart by their place only.  The same rows and seed give the same mix.
+    The columns ``keep`` come back in the struct ``doc``, beside ``size``, ``source_size``,
+    ``target`` and ``copies``.  Null and empty texts have size 0 and can be taken like others;
+    a null source is a source.  Equal rows are told apart by their place only.  The same rows
+    and seed give the same mix.
     """
-    sized = docs.select(F.struct("*").alias("doc"), "source", word_count("text").alias("size")).select(
-        "*",
-        F.floor(F.log2(F.col("size") + 1) * 8).alias("class"),
-        F.pmod(F.xxhash64("doc.doc_id"), F.lit(BUCKETS)).alias("bucket"),
-    )
-    slim = docs.select("source", "doc_id", word_count("text").alias("size")).select(
-        "source",
-        "size",
-        F.floor(F.log2(F.col("size") + 1) * 8).alias("class"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket"),
+    sized = saved(
+        docs.select(
+            F.struct(*keep).alias("doc"), "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("tie")
+        ),
+        "sizes",
+    ).select(
+        "*", F.floor(F.log2(F.col("size") + 1) * 8).alias("class"), F.pmod("tie", F.lit(BUCKETS)).alias("bucket")
     )
-    cells = slim.groupBy("source", "class", "bucket").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    cells = sized.groupBy("source", "class", "bucket").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     line = Window.partitionBy("source").orderBy("class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    places = cells.select(
-        "source", "class", "bucket", F.coalesce(F.sum("n").over(line), F.lit(0)).alias("before")
-    ).alias("p")
-    places = places.join(targets.alias("t"), F.expr("p.source <=> t.source")).select(
-        "p.*", "source_size", "target"
-    )
-    placed = sized.alias("d").join(
-        places.alias("p"), F.expr("d.source <=> p.source AND d.class = p.class AND d.bucket = p.bucket")
-    )
-    within = Window.partitionBy("d.source", "d.class", "d.bucket").orderBy("size", "doc.doc_id", F.xxhash64("doc.text"))
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("d.source", F.lit("")), F.col("d.source").isNull()), F.lit(1 << 40)) / float(1 << 40)
+    places = cells.select("source", "class", "bucket", F.coalesce(F.sum("n").over(line), F.lit(0)).alias("before"))
+    places = places.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source")).select("p.*", "source_size", "target")
+    within = Window.partitionBy("d.source", "d.class", "d.bucket").orderBy("size", "tie")
+    offset = F.pmod(F.xxhash64(F.lit(seed), "d.source"), F.lit(1 << 40)) / float(1 << 40)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     return (
-        placed.select("doc", "size", "source_size", "target", rate.alias("rate"), offset.alias("offset"),
-                      (F.col("before") + F.row_number().over(within)).alias("place"))
+        sized.alias("d")
+        .join(places.alias("p"), F.expr("d.source <=> p.source AND d.class = p.class AND d.bucket = p.bucket"))
+        .select(
+            "doc", "size", "source_size", "target", rate.alias("rate"), offset.alias("offset"),
+            (F.col("before") + F.row_number().over(within)).alias("place"),
+        )
         .select(
             "doc", "size", "source_size", "target",
             F.least(
@@ -117,4 +120,4 @@ def with_copies(
 def mixed(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``with_copies`` says."""
     taken = with_copies(docs, **settings).where("copies > 0")
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("doc.*")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")

@@ -16,22 +16,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from paddock.llm.cells import paired_cells
+from paddock.llm.cells import in_cells, paired_cells
 from paddock.llm.components import components
 from paddock.llm.frames import saved
 
 WORDS = 5
 BANDS, ROWS = 24, 4  # at similarity 0.75, a pair shares no band once in 9,000 pairs
 COORDINATES = BANDS * ROWS
-#: Pairs that agree in fewer coordinates are not read again: at similarity 0.75, that happens once in 10^5 pairs.
-AGREEING = 53
-CELL = 1_000
+CELL = 400  # documents of a band compared at a time
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -73,30 +70,29 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, digest, bands, signature) of each row; the last three null for empty sets."""
+    """(doc_id, n_shingles, digest, bands) of each row; the last two null for empty sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
         def block(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
             full = [s for s in sets if len(s)]
-            bands, short = iter(()), iter(())
+            bands = iter(())
             if full:
                 signature = signatures(full)
                 folded = np.arange(BANDS, dtype=np.uint64) * MIX[4]
                 for i in range(ROWS):
                     folded = (folded ^ signature[:, i::ROWS]) * MIX[i]
                     folded ^= folded >> np.uint64(32)
-                bands, short = iter(folded.astype(np.int64)), iter(signature.astype(np.uint8))
+                bands = iter(folded.astype(np.int64))
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                    pa.array([next(short).tobytes() if len(s) else None for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "digest", "bands", "signature"],
+                names=["doc_id", "n_shingles", "digest", "bands"],
             )
 
         for batch in batches:
@@ -111,7 +107,7 @@ def described(docs: DataFrame) -> DataFrame:
             yield block(ids, sets)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"
+        describe, "doc_id long, n_shingles long, digest binary, bands array<long>"
     )
 
 
@@ -142,25 +138,38 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(alike("one", "other")).select("a", "b")
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of members (key, doc_id, component, signature) of one key and two components, if their signatures agree enough."""
+def united(cell: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Links between the components of one cell, at most one for each document.
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        low, high = int(group["low"].iloc[0]), int(group["high"].iloc[0])
-        one, other = group[group["part"] == low], group[group["part"] == high]
-        x = np.frombuffer(b"".join(one["signature"]), np.uint8).reshape(len(one), COORDINATES)
-        y = np.frombuffer(b"".join(other["signature"]), np.uint8).reshape(len(other), COORDINATES)
-        ids, names, of, than = one["doc_id"].to_numpy(), other["doc_id"].to_numpy(), one["component"].to_numpy(), other["component"].to_numpy()
-        found = []
-        for i in range(len(one)):
-            near = (of[i] != than) & ((ids[i] < names) | (low != high))
-            near[near] = (x[i] == y[near]).sum(axis=1) >= AGREEING
-            found.append(np.stack([np.minimum(ids[i], names[near]), np.maximum(ids[i], names[near])], axis=1))
-        pairs = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
-
-    cells = paired_cells(members, "key", "doc_id", CELL)
-    return cells.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    Every two documents of different components are compared on their full sets, unless
+    a link found before has joined them.
+    """
+    sets = [shingles(text) for text in cell["text"]]
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum([0, *sizes[:-1]])
+    own, part, group = np.zeros(codes.max() + 1, dtype=np.int32), cell["part"], cell["component"].copy()
+    links: dict[str, list] = {"a": [], "b": []}
+    for i in range(len(sets) - 1):
+        open_ones = group[i + 1 :] != group[i]
+        open_ones &= (100 * np.minimum(sizes[i], sizes[i + 1 :]) >= 75 * np.maximum(sizes[i], sizes[i + 1 :]))
+        if cell["low"][0] != cell["high"][0]:  # documents of one part have a cell of their own
+            open_ones &= part[i + 1 :] != part[i]
+        others = np.flatnonzero(open_ones) + i + 1
+        if not len(others):
+            continue
+        own[codes[starts[i] : starts[i] + sizes[i]]] = 1
+        lengths = sizes[others]
+        first = np.cumsum(lengths) - lengths
+        places = np.repeat(starts[others] - first, lengths) + np.arange(lengths.sum())
+        both = np.add.reduceat(own[codes[places]], first)
+        own[codes[starts[i] : starts[i] + sizes[i]]] = 0
+        for j in others[100 * both >= 75 * (sizes[i] + lengths - both)]:
+            if group[j] != group[i]:
+                links["a"].append(cell["doc_id"][i])
+                links["b"].append(cell["doc_id"][j])
+                group[group == group[j]] = group[i]
+    return {c: np.array(v, dtype=np.int64) for c, v in links.items()}
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -175,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     named = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     classes = saved(
         named.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
+            F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
         ),
         "distinct-sets",
     )
@@ -193,8 +202,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = placed.join(mixed, "key").join(classes.select("doc_id", "signature"), "doc_id")
-    second = confirmed(candidate_pairs(apart), texts)
+    apart = paired_cells(placed.join(mixed, "key"), "key", "doc_id", CELL).join(texts, "doc_id")
+    second = in_cells(apart, united, "a long, b long")
     groups = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second))
     of_class = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component")

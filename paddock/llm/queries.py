@@ -25,7 +25,7 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of all sources takes from each document."""
-    return mixing.with_copies(table(spark, folder, "documents")).select(
+    return mixing.with_copies(table(spark, folder, "documents"), keep=["doc_id"]).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 

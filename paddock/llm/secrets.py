@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.frames import saved
+
 #: Patterns in the order in which equal starts are listed: kind, pattern, group that is measured, least length.
 PATTERNS = (
     ("assign", re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12),
@@ -97,10 +99,9 @@ def labelled_strings(docs: DataFrame, limit: int = 20_000) -> DataFrame:
                 {"string": pa.array(seen, pa.string()), "label": pa.array(seen.values(), pa.int32())}
             )
 
-    found = docs.select("text").mapInArrow(strings, "string string, label int")
+    found = saved(docs.select("text").mapInArrow(strings, "string string, label int").distinct(), "labelled-strings")
     parts = [
-        found.where(F.col("label") == label).groupBy("string", "label").agg(F.lit(1)).select("string", "label")
-        .orderBy(F.xxhash64("string"), "string").limit(limit)
+        found.where(F.col("label") == label).orderBy(F.xxhash64("string"), "string").limit(limit)
         for label in (0, 1)
     ]
     return parts[0].unionByName(parts[1])

@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,58 +27,82 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
-CACHE_WORDS = 400_000
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+CACHE_WORDS = 1_000_000  # about 200 MB
+STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch  # letters, then ASCII punctuation but no apostrophe
+BLOCK = 1 << 20  # characters encoded at a time
 
 
-def word_encoder(tokenizer_file: str, id_type: str = "<u4") -> Callable[[str], bytes]:
-    """A function from a text to the bytes of its token ids.
+@lru_cache(maxsize=1)  # a Python worker keeps what it has learnt for its next task
+def word_encoder(tokenizer_file: str, id_type: str = "<u4") -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to the bytes of their token ids.
 
-    Only for tokenizers that drop white space and never join what it separates
-    (word BPE): each distinct word then has to be encoded only once.  ``prepare``
-    encodes the words of many texts at a time.
+    Only for tokenizers that lower the case, drop white space, part letters from
+    punctuation and mark the ends of words: each distinct word is then encoded once, and
+    words of Latin letters all in one call that skips the splitting done here already.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-    for token, i in tokenizer.get_vocab().items():
+    whole, of_stems = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    of_stems.normalizer = normalizers.Sequence([])
+    of_stems.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
+    ends = np.zeros(whole.get_vocab_size(), dtype=bool)
+    for token, i in whole.get_vocab().items():
         ends[i] = token.endswith("</w>")
+    size = np.dtype(id_type).itemsize
     known: dict[str, bytes] = {"": b""}
 
     def learn(words: list[str]) -> None:
-        """Letters make one piece, which ends with a word-end token; other words are encoded one by one."""
-        parts = {w: m.groups() for w in words if (m := PLAIN(w))}
-        plain = [stem for stem in dict.fromkeys(stem for stem, _ in parts.values()) if stem not in known]
-        if plain:
-            ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids)
-            data, size, start = ids.astype(id_type).tobytes(), np.dtype(id_type).itemsize, 0
-            for word, end in zip(plain, ((np.flatnonzero(ends[ids]) + 1) * size).tolist(), strict=True):
-                known[word] = data[start:end]
+        parts = {w: (m[1].lower(), m[2]) for w in words if (m := STEM(w))}
+        stems = list(dict.fromkeys(stem for stem, _ in parts.values()))
+        codes: dict[str, bytes] = {"": b""}
+        if stems:
+            ids = np.array(of_stems.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids)
+            data, start = ids.astype(id_type).tobytes(), 0
+            for stem, end in zip(stems, ((np.flatnonzero(ends[ids]) + 1) * size).tolist(), strict=True):
+                codes[stem] = data[start:end]
                 start = end
-        odd = [w for w in dict.fromkeys([*(tail for _, tail in parts.values()), *(w for w in words if w not in parts)]) if w not in known]
-        for word, encoded in zip(odd, tokenizer.encode_batch_fast(odd, add_special_tokens=False), strict=True):
-            known[word] = np.array(encoded.ids, dtype=id_type).tobytes()
-        for word, (stem, tail) in parts.items():
-            known[word] = known[stem] + known[tail]
-
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > CACHE_WORDS:
+        rest = list(dict.fromkeys([*(tail for _, tail in parts.values() if tail), *(w for w in words if w not in parts)]))
+        for word, encoded in zip(rest, whole.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            codes[word] = np.array(encoded.ids, dtype=id_type).tobytes()
+        for word in words:
+            stem, tail = parts.get(word, (word, ""))
+            known[word] = codes[stem] + codes[tail]
+
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(known) > CACHE_WORDS:
             known.clear()
             known[""] = b""
-            new = [w for w in dict.fromkeys(words) if w]
-        if new:
-            learn(new)
-        return b"".join([known[w] for w in words])
+        codes = [list(map(known.get, words)) for words in split]
+        holes = [(words, code) for words, code in zip(split, codes, strict=True) if None in code]
+        if holes:
+            learn(list({w for words, code in holes for w, c in zip(words, code, strict=True) if c is None}))
+            for words, code in holes:
+                code[:] = [known[w] if c is None else c for w, c in zip(words, code, strict=True)]
+        return [b"".join(code) for code in codes]
 
     return encode
 
 
+def blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of about ``BLOCK`` characters; null becomes empty."""
+    some, length = [], 0
+    for text in texts:
+        some.append(text.as_py() or "")
+        length += len(some[-1])
+        if length > BLOCK:
+            yield some
+            some, length = [], 0
+    if some:
+        yield some
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, vocabulary: int = 1 << 16
 ) -> None:
@@ -98,11 +123,11 @@ def write_token_files(
         out = {kind: store.open_output_stream(draft) for kind, (draft, _) in names.items()}
         for batch in batches:
             starts = []
-            for text in batch.column("text"):
-                data = encode(text.as_py() or "") + end
-                out["ids"].write(data)
-                starts.append(offset)
-                offset += len(data) // size
+            for texts in blocks(batch.column("text")):
+                for data in encode(texts):
+                    out["ids"].write(data + end)
+                    starts.append(offset)
+                    offset += len(data) // size + 1
             documents += len(starts)
             out["offsets"].write(np.array(starts, dtype="<i8").tobytes())
             out["docs"].write(batch.column("doc_id").fill_null(int(NO_ID)).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
@@ -114,9 +139,17 @@ def write_token_files(
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = np.array(  # quantiles of the ids alone, so that the texts are read only once
+        texts.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 100 * parts)).first()[0] or [], dtype=np.int64
     )
+
+    @F.arrow_udf(IntegerType())
+    def part_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, ids.fill_null(int(NO_ID)).to_numpy(zero_copy_only=False)).astype(np.int32))
+
+    ordered = texts.repartitionById(parts, part_of("doc_id")).sortWithinPartitions("doc_id", "text")
     counts = ordered.mapInArrow(write, "part long, documents long, tokens long").collect()  # one row for each file
     parts, document_base, token_base = [], 0, 0
     for row in sorted(counts):
