@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import benchmark_leaks, licenses, mixing, near_duplicates, near_vectors, secrets, token_files
+from paddock.llm import benchmark_leaks, licenses, mixing, near_duplicates, near_vectors, secrets, token_files, toxicity
 from paddock.llm.frames import table
 from paddock.session import new_run_folder
 
@@ -66,3 +66,16 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly parallel embeddings that each vector belongs to."""
     return near_vectors.near_vector_groups(table(spark, folder, "embeddings"))
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from a network fitted to labelled ones."""
+    docs = table(spark, folder, "documents")
+    network = toxicity.fitted(docs, table(spark, folder, "labels"))
+    scored = docs.select("doc_id", toxicity.toxicity(network)("text").alias("score"))
+    return scored.select(
+        "doc_id",
+        (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
+    )

@@ -57,22 +57,20 @@ def word_encoder(tokenizer_file: str, id_type: str = "<u4") -> Callable[[list[st
     size = np.dtype(id_type).itemsize
     known: dict[str, bytes] = {"": b""}
 
-    def learn(words: list[str]) -> None:
-        parts = {w: (m[1].lower(), m[2]) for w in words if (m := STEM(w))}
-        stems = list(dict.fromkeys(stem for stem, _ in parts.values()))
-        codes: dict[str, bytes] = {"": b""}
-        if stems:
-            ids = np.array(of_stems.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids)
-            data, start = ids.astype(id_type).tobytes(), 0
-            for stem, end in zip(stems, ((np.flatnonzero(ends[ids]) + 1) * size).tolist(), strict=True):
-                codes[stem] = data[start:end]
-                start = end
-        rest = list(dict.fromkeys([*(tail for _, tail in parts.values() if tail), *(w for w in words if w not in parts)]))
-        for word, encoded in zip(rest, whole.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            codes[word] = np.array(encoded.ids, dtype=id_type).tobytes()
-        for word in words:
-            stem, tail = parts.get(word, (word, ""))
-            known[word] = codes[stem] + codes[tail]
+    def whole_words(words: list[str]) -> dict[str, bytes]:
+        encoded = whole.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(e.ids, dtype=id_type).tobytes() for w, e in zip(words, encoded, strict=True)}
+
+    def learn(words: set[str]) -> None:
+        parted = [(w, *m.groups()) for w in words if (m := STEM(w))]
+        tails = whole_words(list({tail for _, _, tail in parted}))
+        stems = " ".join([stem for _, stem, _ in parted]).lower()
+        ids = np.array(of_stems.encode_batch_fast([stems], add_special_tokens=False)[0].ids, dtype=np.int64)
+        data, start = ids.astype(id_type).tobytes(), 0
+        for (word, _, tail), end in zip(parted, ((np.flatnonzero(ends[ids]) + 1) * size).tolist(), strict=True):
+            known[word] = data[start:end] + tails[tail] if tail else data[start:end]
+            start = end
+        known.update(whole_words([w for w in words if w not in known]))
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -82,7 +80,7 @@ def word_encoder(tokenizer_file: str, id_type: str = "<u4") -> Callable[[list[st
         codes = [list(map(known.get, words)) for words in split]
         holes = [(words, code) for words, code in zip(split, codes, strict=True) if None in code]
         if holes:
-            learn(list({w for words, code in holes for w, c in zip(words, code, strict=True) if c is None}))
+            learn({w for words, code in holes for w, c in zip(words, code, strict=True) if c is None})
             for words, code in holes:
                 code[:] = [known[w] if c is None else c for w, c in zip(words, code, strict=True)]
         return [b"".join(code) for code in codes]
