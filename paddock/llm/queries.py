@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import benchmark_leaks, licenses, mixing, near_duplicates, near_vectors, secrets, token_files, toxicity
+from paddock.llm import benchmark_leaks, licenses, mixing, near_duplicates, near_vectors, ngram_scores, secrets, token_files, toxicity
 from paddock.llm.frames import table
 from paddock.session import new_run_folder
 
@@ -79,3 +79,8 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
     )
+
+
+def run_ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual the word sequences of each document are in the whole corpus."""
+    return ngram_scores.score_documents(table(spark, folder, "documents"))
