@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import benchmark_leaks, licenses, mixing, near_duplicates, near_vectors, ngram_scores, secrets, token_files, toxicity
+from paddock.llm import (
+    benchmark_leaks,
+    licenses,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    ngram_scores,
+    repeats,
+    secrets,
+    token_files,
+    toxicity,
+)
 from paddock.llm.frames import table
 from paddock.session import new_run_folder
 
@@ -84,3 +95,8 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def run_ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual the word sequences of each document are in the whole corpus."""
     return ngram_scores.score_documents(table(spark, folder, "documents"))
+
+
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents hold."""
+    return repeats.without_repeats(table(spark, folder, "documents")).drop("kept")
