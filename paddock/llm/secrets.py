@@ -57,6 +57,7 @@ def fit(strings: Iterable[tuple[str, int]], smoothing: float = 0.5) -> np.ndarra
     counts = np.zeros((2, SYMBOLS**3))
     for text, label in strings:
         np.add.at(counts[label], contexts(text), 1)
+    counts[0] = np.maximum(counts[0] - 1, 0)  # seen once, it may come from a secret that no pattern knows
     logs = []
     for c in counts.reshape(2, SYMBOLS, SYMBOLS, SYMBOLS):
         single = c.sum(axis=(0, 1)) + smoothing
