@@ -5,7 +5,8 @@ with a smaller id.  Strings are dealt out by minimizer: the least hash among the
 shorter strings inside them, which equal strings have in common.  Neighbouring
 strings with one minimizer form a run, and only runs whose minimizer stands in
 several documents go on.  The distinct runs of a minimizer are sorted together
-as suffixes, and neighbours with a long enough common start are repeats.
+as suffixes, and neighbours with a long enough common start are repeats.  Where a
+minimizer has very many runs, their single strings are grouped all over the cluster.
 
 The suffix array is built group by group: suffixes with the same first Lyndon
 word form a group, groups are refined from the greatest to the least through
@@ -28,6 +29,7 @@ from paddock.llm.frames import saved
 
 LENGTH, GRAM = 50, 32
 BLOCK_BYTES = 4_000_000
+SORTED_BYTES = 200_000  # most bytes of runs that are sorted as suffixes together
 CUT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
@@ -103,7 +105,11 @@ def runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_minimizers(texts: DataFrame) -> DataFrame:
-    """(doc_id, names): minimizers of each document that other documents have too, as 64-bit numbers."""
+    """(doc_id, names): minimizers of each document that other documents have too, as 64-bit numbers.
+
+    Each block of documents sends its minimizers to the parts they belong to, and no minimizer more
+    than twice; what else the block knows to be shared goes to any part and comes back as it is.
+    """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = np.array([i * 2**64 // parts for i in range(1, parts)], dtype=np.uint64)
 
@@ -112,10 +118,15 @@ def shared_minimizers(texts: DataFrame) -> DataFrame:
             names, owner = np.concatenate(found), np.repeat(np.arange(len(ids)), [len(f) for f in found])
             order = np.argsort(names, kind="stable")
             names, owner = names[order], np.array(ids, dtype=np.int64)[owner[order]]
+            asked = np.append([True, True], names[2:] != names[:-2])[: len(names)]
+            known = (ids[0] % parts, names[~asked].tobytes(), owner[~asked].tobytes(), True)
+            names, owner = names[asked], owner[asked]
             cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
-            rows = [(p, names[a:b].tobytes(), owner[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            rows = [(p, names[a:b].tobytes(), owner[a:b].tobytes(), False) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            rows += [known] if known[1] else []
+            kinds = (pa.int32(), pa.binary(), pa.binary(), pa.bool_())
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], names=["part", "names", "owners"]
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=["part", "names", "owners", "known"]
             )
 
         ids, found, size = [], [], 0
@@ -138,8 +149,10 @@ def shared_minimizers(texts: DataFrame) -> DataFrame:
             return
         names = np.concatenate([np.frombuffer(r["names"], np.uint64) for r in rows])
         owners = np.concatenate([np.frombuffer(r["owners"], np.int64) for r in rows])
-        _, place, counts = np.unique(names, return_inverse=True, return_counts=True)
-        names, owners = names[counts[place] > 1], owners[counts[place] > 1]
+        known = np.repeat([r["known"] for r in rows], [len(r["names"]) // 8 for r in rows])
+        _, place = np.unique(names, return_inverse=True)
+        shared = known | (np.bincount(place, ~known)[place] > 1)
+        names, owners = names[shared], owners[shared]
         order = np.argsort(owners, kind="stable")
         names, owners = names[order], owners[order]
         cuts = np.append(np.flatnonzero(np.append(True, owners[1:] != owners[:-1])) if len(owners) else [], len(owners)).astype(int)
@@ -147,7 +160,7 @@ def shared_minimizers(texts: DataFrame) -> DataFrame:
             [pa.array(owners[cuts[:-1]]), pa.array([names[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names=["doc_id", "names"]
         )
 
-    sent = texts.mapInArrow(send, "part int, names binary, owners binary")
+    sent = texts.mapInArrow(send, "part int, names binary, owners binary, known boolean")
     return sent.repartitionById(parts, "part").mapInArrow(match, "doc_id long, names binary")
 
 
@@ -200,6 +213,15 @@ def repeated_in(cell: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     }
 
 
+def repeated_strings(runs: DataFrame) -> DataFrame:
+    """The same as ``repeated_in`` for runs of any number, by grouping all strings of ``LENGTH`` bytes in them."""
+    at = F.explode(F.sequence(F.lit(0), F.length("run") - LENGTH)).alias("at")
+    strings = runs.select("key", "run", "first", at).withColumn("string", F.substring("run", F.col("at") + 1, F.lit(LENGTH)))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"))
+    found = strings.join(least, "string").where("first > least").groupBy("key", "run").agg(F.collect_list("at").alias("strings"))
+    return found.withColumn("places", F.lit(None).cast("binary"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every row of (doc_id, text).
 
@@ -209,15 +231,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = saved(shared_runs(texts), "shared-runs")
     distinct = saved(found.groupBy("key", "run").agg(F.min("doc_id").alias("first")), "distinct-runs")
-    several = distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    cells = distinct.join(several, "key").select("key", F.lit(0).alias("low"), F.lit(0).alias("high"), "run", "first")
-    partly = in_cells(cells, repeated_in, "key long, run binary, places binary")
-    known = distinct.join(partly, ["key", "run"], "left")
+    several = distinct.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.length("run")).alias("bytes")).where("n > 1")
+    cells = distinct.join(several.where(F.col("bytes") <= SORTED_BYTES).select("key"), "key")
+    cells = cells.select("key", F.lit(0).alias("low"), F.lit(0).alias("high"), "run", "first")
+    partly = in_cells(cells, repeated_in, "key long, run binary, places binary").withColumn("strings", F.lit(None).cast("array<int>"))
+    crowded = repeated_strings(distinct.join(several.where(F.col("bytes") > SORTED_BYTES).select("key"), "key"))
+    known = distinct.join(partly.unionByName(crowded), ["key", "run"], "left")
     hits = (
         found.join(known, ["key", "run"])
-        .select("doc_id", "start", F.when(F.col("doc_id") > F.col("first"), F.length("run")).alias("whole"), "places")
-        .where("whole IS NOT NULL OR places IS NOT NULL")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "whole", "places")).alias("hits"))
+        .select("doc_id", "start", F.when(F.col("doc_id") > F.col("first"), F.length("run")).alias("whole"), "places", "strings")
+        .where("whole IS NOT NULL OR places IS NOT NULL OR strings IS NOT NULL")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "whole", "places", "strings")).alias("hits"))
         .withColumnRenamed("doc_id", "known")
     )
 
@@ -232,7 +256,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                         gone[hit["start"]] += 1
                         gone[hit["start"] + hit["whole"]] -= 1
                     else:
-                        places = np.frombuffer(hit["places"], "<i8") + hit["start"]
+                        places = np.frombuffer(hit["places"], "<i8") if hit["places"] else np.array(hit["strings"])
+                        places = places + hit["start"]
                         np.add.at(gone, places, 1)
                         np.add.at(gone, places + LENGTH, -1)
                 removed = np.cumsum(gone)[:-1] > 0
