@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock import schemas
 from paddock.functions import event_key, flag_is
+from paddock.operators.calendar import first_appearances, tag_schedule
 from paddock.operators.common import race_rows
 from paddock.operators.facts import (
     PROJECT_TELEMETRY_SQL,
@@ -19,7 +20,7 @@ from paddock.operators.facts import (
 from paddock.plans import loads
 from paddock.plans.archive import CONTROL_MESSAGES_SQL
 from paddock.plans.loads import LOAD_PENDING_RACES_SQL
-from paddock.plans.schedule import SYNCED_CALENDAR_SQL, sync_schedule
+from paddock.plans.schedule import SYNCED_CALENDAR_SQL
 from paddock.sources import Landing
 from paddock.warehouse import Warehouse
 
@@ -100,20 +101,52 @@ def stream_weather_summary(
     return _run(writer, until_done)
 
 
+def _table_beside(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A small table that a stream keeps beside its checkpoint; None before it is written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def stream_schedule_sync(
     land: Landing, warehouse: Warehouse, checkpoint: str, until_done: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Apply calendar fetches to the warehouse calendar as they land.
 
-    Each micro-batch goes through the batch sync (insert-if-absent by key,
-    earliest fetch first), so a fetch replayed after a restart inserts
-    nothing new.  Fetches of a season are expected to land in FetchedAt order.
+    A micro-batch only tells which seasons changed.  For those, the first
+    appearance of every event is worked out from all landed fetches, so it does
+    not matter how a fetch was cut into files or which fetch landed first.
+    Events stored before the stream first started are never touched (their keys
+    are kept beside the checkpoint), and load flags stay as they are.
     """
     warehouse.ensure_tables()
+    spark, path = warehouse.spark, checkpoint.rstrip("/") + "-stored-keys"
+    if _table_beside(spark, path, "EventDWKey STRING") is None:
+        warehouse.read(schemas.EVENT_SCHEDULE).select("EventDWKey").distinct().write.parquet(path)
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        sync_schedule(warehouse, batch)
+        seasons = [r.Season for r in batch.select("Season").distinct().collect()]
+        if not seasons:
+            return
+        stored = _table_beside(spark, path, "EventDWKey STRING")
+        current = warehouse.read(schemas.EVENT_SCHEDULE).where(F.col("EventYear").isin(seasons))
+        landed = land.calendar().where(F.col("Season").isin(seasons))
+        flags = current.groupBy("EventDWKey").agg(F.max("EventDWLoad").alias("flag"))
+        fresh = (
+            tag_schedule(first_appearances(landed, stored))
+            .join(flags, "EventDWKey", "left")
+            .withColumn("EventDWLoad", F.coalesce("flag", "EventDWLoad"))
+            .select(*current.columns)
+        )
+        kept = current.join(fresh.select("EventDWKey"), "EventDWKey", "left_anti").select(*current.columns)
+        run_id = warehouse.new_run_id()
+        try:
+            staged = warehouse.stage(run_id, "stg_event_schedule", kept.unionByName(fresh))
+            warehouse.replace_partitions(schemas.EVENT_SCHEDULE, staged)
+        finally:
+            warehouse.drop_run_staging(run_id)
 
     writer = (
         land.stream("race_calendar", max_files)
@@ -123,56 +156,42 @@ def stream_schedule_sync(
     return _run(writer, until_done)
 
 
-def _work_list(warehouse: Warehouse, path: str) -> list[str]:
-    """The loader's races: the pending races when the loader first started.
-
-    Kept in a table beside the checkpoint, so a race stays on the list after
-    it is flagged loaded and rows landing later reload it, across restarts.
-    """
-    spark = warehouse.spark
-    try:
-        keys = spark.read.schema("EventDWKey STRING").parquet(path)
-    except AnalysisException:
-        calendar = warehouse.read(schemas.EVENT_SCHEDULE)
-        pending = (
-            calendar.where(flag_is("Session5", "race") & flag_is("EventDWLoad", "n"))
-            .select("EventDWKey")
-            .distinct()
-        )
-        pending.write.mode("errorifexists").parquet(path)
-        keys = spark.read.schema("EventDWKey STRING").parquet(path)
-    return [r.EventDWKey for r in keys.collect()]
-
-
 def stream_race_loader(
     land: Landing, warehouse: Warehouse, checkpoint: str, until_done: bool = True,
-    max_files: int | None = None, work_list: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Load each pending race as soon as all four of its feeds have landed.
 
     The four feeds are read as streams only to learn which races received
-    rows; each micro-batch then publishes those races from the landed feeds
-    (replace by key, flag last).  A race that gets rows after it loaded is
-    published again, so its facts always reflect every landed row, and a batch
-    replayed after a restart replaces the same partitions without doubling.
+    rows; each micro-batch then publishes those races from all files landed by
+    then (replace by key, flag last), if they are pending or this loader has
+    published them before.  So a race that gets rows after it loaded is loaded
+    again, and a batch replayed after a restart doubles nothing.  Races whose
+    rows land before their calendar row are remembered beside the checkpoint,
+    and are published at the next batch or start after the calendar has them.
     """
     warehouse.ensure_tables()
-    eligible = _work_list(warehouse, work_list or checkpoint.rstrip("/") + "-work-list")
-    feeds = land.race_feeds()
+    spark, path, columns = warehouse.spark, checkpoint.rstrip("/") + "-races", "EventDWKey STRING, published BOOLEAN"
+
+    def publish(touched: set[str]) -> None:
+        notes = _table_beside(spark, path, columns)
+        known = {r.EventDWKey: r.published for r in notes.groupBy("EventDWKey").agg(F.max("published").alias("published")).collect()} if notes else {}
+        pending = set(loads.pending_batch(warehouse))
+        keys = {k for k in touched if k in pending or known.get(k)} | {k for k, done in known.items() if not done and k in pending}
+        new = [(k, k in keys) for k in sorted(touched | keys) if known.get(k) != (k in keys)]
+        if new:  # before the facts, so that a stop in between forgets no race
+            spark.createDataFrame(new, columns).coalesce(1).write.mode("append").parquet(path)
+        loads.publish_events(warehouse, land.race_feeds(), sorted(keys))
+
+    publish(set())
     touched = None
     for name in ["session_results", "session_weather", "session_laps", "car_telemetry"]:
         s = land.stream(name, max_files).where(F.col("SessionType") == F.lit("R")).select(*SESSION)
         touched = s if touched is None else touched.unionByName(s)
 
     def load(batch: DataFrame, _epoch: int) -> None:
-        keys = [
-            r.EventDWKey
-            for r in batch.select(event_key().alias("EventDWKey"))
-            .where(F.col("EventDWKey").isin(eligible))
-            .distinct()
-            .collect()
-        ]
-        loads.publish_events(warehouse, feeds, keys)
+        rows = batch.select(event_key().alias("EventDWKey")).where("EventDWKey IS NOT NULL").distinct().collect()
+        publish({r.EventDWKey for r in rows})  # at most one row for each event
 
     writer = touched.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _run(writer, until_done)

@@ -96,3 +96,49 @@ def test_schedule_sync_stream_replay_inserts_nothing(spark, scratch):
     jobs.stream_schedule_sync(land, wh, scratch + "/other-ckpt")  # full replay from scratch
     rows = wh.read(schemas.EVENT_SCHEDULE).where(F.col("EventDWKey") == KA).collect()
     assert len(rows) == 1 and rows[0].EventDate.day == 7
+
+
+def status_of(wh, *keys):
+    return {r.EventDWKey: (r.loaded, r.race_rows, r.car_rows) for r in jobs.loader_status(wh, list(keys)).collect()}
+
+
+def land_race(spark, root, name, speeds):
+    land_file(spark, root, "session_results", schemas.SESSION_RESULTS, fx.results(2021, name, [1, 2]))
+    land_file(spark, root, "session_weather", schemas.SESSION_WEATHER, fx.weather(2021, name, [10.0]))
+    land_file(spark, root, "session_laps", schemas.SESSION_LAPS, fx.laps(2021, name, 1, 2))
+    land_file(spark, root, "car_telemetry", schemas.CAR_TELEMETRY, fx.telemetry(2021, name, 1, speeds))
+
+
+def add_event(spark, wh, name, key):
+    row = dict(fx.event(2021, name, 1, 7), EventYear=2021, EventDWLoad="N", EventDWKey=key)
+    wh.append(schemas.EVENT_SCHEDULE, fx.frame(spark, schemas.EVENT_SCHEDULE_SCHEMA, [row]))
+
+
+def test_running_race_loader_follows_late_rows_and_new_calendar_events(spark, scratch):
+    root, wh = scratch + "/landing", Warehouse(spark, scratch + "/warehouse")
+    wh.ensure_tables()
+    add_event(spark, wh, A, KA)
+    land_race(spark, root, A, [90.0])
+    land_race(spark, root, B, [80.0])  # its calendar row comes later
+    query = jobs.stream_race_loader(Landing(spark, root, suffix=""), wh, scratch + "/ckpt", until_done=False)
+    try:
+        query.processAllAvailable()
+        assert status_of(wh, KA, KB) == {KA: (True, 2, 1), KB: (False, 0, 0)}
+        add_event(spark, wh, B, KB)
+        land_file(spark, root, "car_telemetry", schemas.CAR_TELEMETRY, fx.telemetry(2021, A, 2, [70.0, 60.0]))
+        query.processAllAvailable()
+        assert status_of(wh, KA, KB) == {KA: (True, 2, 3), KB: (True, 2, 1)}
+    finally:
+        query.stop()
+
+
+def test_schedule_sync_does_not_depend_on_files_or_their_order(spark, scratch):
+    root, wh = scratch + "/landing", Warehouse(spark, scratch + "/warehouse")
+    land, ckpt = Landing(spark, root, suffix=""), scratch + "/ckpt"
+    twin = fx.event(2021, A.upper(), 1, 8, fetched=2)
+    for rows in ([fx.event(2021, A, 1, 7, fetched=2)], [twin], [fx.event(2021, B, 2, 9, fetched=3)], [fx.event(2021, B, 2, 5, fetched=1)]):
+        land_file(spark, root, "race_calendar", schemas.RACE_CALENDAR, rows)
+        jobs.stream_schedule_sync(land, wh, ckpt)
+        loads.set_flags(wh, [KA], "Y")
+    rows = wh.read(schemas.EVENT_SCHEDULE).collect()
+    assert sorted((r.EventDWKey, r.EventDate.day, r.EventDWLoad) for r in rows) == [(KA, 7, "Y"), (KA, 8, "Y"), (KB, 5, "N")]
