@@ -43,11 +43,11 @@ def accurate_race_laps(laps: DataFrame) -> DataFrame:
 
 
 def fastest_laps(laps: DataFrame) -> DataFrame:
-    """Each driver's fastest accurate race lap; ties go to the lower lap number."""
+    """Each driver's fastest accurate race lap; ties go to the lower lap number, unknown ones last."""
     best = (
         accurate_race_laps(laps)
         .groupBy("Season", "EventName", "DriverNumber")
-        .agg(F.min(F.struct("LapTime", "LapNumber", "Driver", "Compound")).alias("_best"))
+        .agg(F.min(F.struct("LapTime", F.isnull("LapNumber"), "LapNumber", "Driver", "Compound")).alias("_best"))
     )
     return best.select(
         "Season",

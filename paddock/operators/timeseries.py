@@ -28,25 +28,24 @@ def _bucket(c: str, width: int) -> Column:
 
 def telemetry_sample_gaps(telemetry: DataFrame, bucket_us: int = GAP_BUCKET_US) -> DataFrame:
     """Distinct non-null SessionTime values per car and session, and the largest
-    difference between consecutive ones (null with fewer than two values).
+    difference between consecutive ones (null with fewer than two values).  A car
+    without any has 0 samples.
 
     Arrival order does not matter: values are ordered inside each bucket, and
     the gap across a bucket edge is the next bucket's first value minus the
     previous non-empty bucket's last value.
     """
-    t = telemetry.where(F.col("SessionTime").isNotNull()).select(
+    t = telemetry.select(
         *CAR_SESSION, "SessionTime", _bucket("SessionTime", bucket_us).alias("_b")
-    )
+    ).distinct()
     in_bucket = Window.partitionBy(*CAR_SESSION, "_b").orderBy("SessionTime")
     prev = F.lag("SessionTime").over(in_bucket)
     t = t.withColumn("_prev", prev)
     per_bucket = t.groupBy(*CAR_SESSION, "_b").agg(
-        F.max(F.when(F.col("SessionTime") != F.col("_prev"), F.col("SessionTime") - F.col("_prev"))).alias(
-            "_gap"
-        ),
+        F.max(F.col("SessionTime") - F.col("_prev")).alias("_gap"),
         F.min("SessionTime").alias("_lo"),
         F.max("SessionTime").alias("_hi"),
-        F.count_if(F.col("_prev").isNull() | (F.col("SessionTime") != F.col("_prev"))).alias("_n"),
+        F.count("SessionTime").alias("_n"),
     )
     across = Window.partitionBy(*CAR_SESSION).orderBy("_b")
     per_bucket = per_bucket.withColumn("_cross", F.col("_lo") - F.lag("_hi").over(across))
@@ -114,10 +113,10 @@ def lap_segments(laps: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
         + [F.col("l.LapStartTime") <= F.col("s._lo"), F.col("l._end") >= F.col("s._hi")],
     )
     owner = cover.groupBy(*[F.col(f"s.{c}") for c in CAR_SESSION + ["_lo", "_hi"]]).agg(
-        F.max(
+        F.min(
             F.struct(
-                F.col("l.LapStartTime").alias("start"),
-                (-F.col("l.LapNumber")).alias("neg_lap"),
+                (-F.col("l.LapStartTime")).alias("start"),
+                F.isnull("l.LapNumber").alias("unknown"),
                 F.col("l.LapNumber").alias("LapNumber"),
                 F.col("l.Stint").alias("Stint"),
             )
@@ -196,12 +195,14 @@ POS_STATES = ["Status"]
 
 def _interpolate(t: Column, prev: Column, nxt: Column, field: str) -> Column:
     """Linear interpolation of ``field`` at time ``t`` between two samples
-    (structs with ``t`` and the field); the nearer side when one is missing."""
+    (structs with ``t`` and the field); the nearer side when one is missing, and
+    the value itself of a sample at that very time."""
     pv, nv = prev[field], nxt[field]
     pt, nt = prev["t"], nxt["t"]
     return (
         F.when(prev.isNull(), nv)
-        .when(nxt.isNull() | (nt == pt), pv)
+        .when(nxt.isNull() | (pt == t), pv)
+        .when(nt == t, nv)
         .otherwise(pv + (nv - pv) * (t - pt).cast("double") / (nt - pt).cast("double"))
     )
 
@@ -248,13 +249,14 @@ def merge_car_and_position(
     car_s, pos_s = sample("car", car_cols), sample("pos", pos_cols)
     w = Window.partitionBy(*CAR_SESSION, "_b").orderBy("SessionTime", "Source")
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    backwards = Window.partitionBy(*CAR_SESSION, "_b").orderBy(F.desc("SessionTime"), F.desc("Source"))
+    after = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timed = timed.select(
         "*",
         F.last(car_s, ignorenulls=True).over(before).alias("_car_prev"),
-        F.first(car_s, ignorenulls=True).over(after).alias("_car_next"),
+        F.last(car_s, ignorenulls=True).over(after).alias("_car_next"),
         F.last(pos_s, ignorenulls=True).over(before).alias("_pos_prev"),
-        F.first(pos_s, ignorenulls=True).over(after).alias("_pos_next"),
+        F.last(pos_s, ignorenulls=True).over(after).alias("_pos_next"),
     )
     # Samples that sit at a bucket edge take their neighbour from the nearest
     # non-empty bucket before or after.
@@ -297,11 +299,10 @@ def merge_car_and_position(
 
 # Reference SQL (DuckDB, tables registered as views under their landed names).
 TELEMETRY_SAMPLE_GAPS_SQL = """
-WITH d AS (SELECT DISTINCT Season, EventName, SessionType, Driver, SessionTime
-           FROM car_telemetry WHERE SessionTime IS NOT NULL),
+WITH d AS (SELECT DISTINCT Season, EventName, SessionType, Driver, SessionTime FROM car_telemetry),
 g AS (SELECT *, SessionTime - lag(SessionTime) OVER (
           PARTITION BY Season, EventName, SessionType, Driver ORDER BY SessionTime) AS gap FROM d)
-SELECT Season, EventName, SessionType, Driver, count(*) AS samples, max(gap) AS max_gap
+SELECT Season, EventName, SessionType, Driver, count(SessionTime) AS samples, max(gap) AS max_gap
 FROM g GROUP BY Season, EventName, SessionType, Driver
 """
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 
 from paddock import schemas
+from paddock.operators import timeseries
 from paddock.operators.timeseries import laps_with_telemetry, merge_car_and_position, telemetry_sample_gaps
 from tests import fixtures as fx
 
@@ -156,3 +157,29 @@ def test_merge_keeps_every_sample_and_its_own_values_on_odd_tables(spark):
     got_pos = merged.where("Source = 'pos'").select(*pos_cols).collect()
     assert bag(got_car) == bag(land.telemetry().select(*car_cols).collect())
     assert bag(got_pos) == bag(land.positions().select(*pos_cols).collect())
+
+
+def test_a_car_without_clock_values_has_no_samples(spark):
+    rows = [(2021, "A", "R", "1", None), (2021, "A", "R", "2", 5), (2021, "A", "R", "2", 5), (2021, "A", "R", "3", None),
+            (2021, "A", "R", "3", 90_000_000), (2021, "A", "R", "3", 1)]
+    df = spark.createDataFrame(rows, "Season long, EventName string, SessionType string, Driver string, SessionTime long")
+    got = {r.Driver: (r.samples, r.max_gap) for r in timeseries.telemetry_sample_gaps(df).collect()}
+    assert got == {"1": (0, None), "2": (1, None), "3": (2, 89_999_999)}
+
+
+def test_unknown_lap_numbers_lose_ties(spark):
+    from paddock.operators.analysis import fastest_laps
+
+    laps = [dict(fx.laps(2021, "A", 1, 1)[0], LapNumber=number) for number in (None, float("nan"), 3.0)]
+    frame = fx.frame(spark, schemas.SESSION_LAPS, laps)
+    assert [r.LapNumber for r in fastest_laps(frame).collect()] == [3.0]
+    assert [r.LapNumber for r in timeseries.lap_segments(frame).collect()] == [3.0]
+
+
+def test_a_sample_at_the_same_time_gives_its_own_value(spark):
+    car = fx.telemetry(2021, "A", 1, [100.0, None])
+    position = dict(car[0], Status="OnTrack", X=1.0, Y=2.0, Z=3.0)
+    merged = timeseries.merge_car_and_position(
+        fx.frame(spark, schemas.CAR_TELEMETRY, car), fx.frame(spark, schemas.CAR_POSITIONS, [position])
+    )
+    assert [(r.Speed, r.X) for r in merged.where("Source = 'pos'").collect()] == [(100.0, 1.0)]
