@@ -1,13 +1,12 @@
 """Column expressions shared by the operators; all run JVM-side inside codegen."""
 
-from paddock.functions.keys import event_hash_key, event_key, is_race_session, session_key
+from paddock.functions.keys import event_hash_key, event_key, is_race_session
 from paddock.functions.measures import finite, flag_is, is_moving, is_rain, moving_filter, to_number
 from paddock.functions.text import stringify, stringify_column
 
 __all__ = [
     "event_key",
     "event_hash_key",
-    "session_key",
     "is_race_session",
     "finite",
     "is_moving",

@@ -37,11 +37,6 @@ def event_hash_key(season="Season", name="EventName") -> Column:
     return F.sha2(F.concat(_col(season).cast("string"), _col(name)), 256)
 
 
-def session_key() -> list[Column]:
-    """The three columns that address one session in every session feed."""
-    return [F.col("Season"), F.col("EventName"), F.col("SessionType")]
-
-
 def is_race_session(session_type="SessionType") -> Column:
     """Rows of the race ('R') session."""
     return _col(session_type) == F.lit("R")

@@ -21,70 +21,19 @@ def season_filter(c: Column, season: Seasons) -> Column:
     return c.isin([int(s) for s in season])
 
 
-# Most distinct (Season, EventName) pairs a sample feed may hold for its name
-# table to be broadcast; beyond it the key is computed per row instead.
-MAX_BROADCAST_EVENTS = 100_000
-
-
-def with_event_key(rows: DataFrame, per_event: bool = False) -> DataFrame:
-    """Tag rows with the event key of their Season and EventName.
-
-    With ``per_event`` (for the sample feeds, telemetry and positions, with
-    millions of rows per event) the key is built once per distinct (Season,
-    EventName) and broadcast-joined back, so the string work (case mapping,
-    space removal, trailing white-space strip) runs per event instead of per
-    sample, and no shuffle on the (hot) event name is ever planned.  The name
-    table is counted first and broadcast only when it holds at most
-    ``MAX_BROADCAST_EVENTS`` rows; otherwise the key is computed per row.
-    Small feeds, and streams (which cannot join themselves), get the key per
-    row.
-    """
-    if rows.isStreaming or not per_event:
-        return rows.withColumn("EventDWKey", event_key())
-    names = rows.select("Season", "EventName").distinct()
-    if names.count() > MAX_BROADCAST_EVENTS:
-        return rows.withColumn("EventDWKey", event_key())
-    names = names.withColumn("EventDWKey", event_key())
-    r, n = rows.alias("_rows"), F.broadcast(names).alias("_names")
-    joined = r.join(
-        n,
-        [
-            F.col("_rows.Season").eqNullSafe(F.col("_names.Season")),
-            F.col("_rows.EventName").eqNullSafe(F.col("_names.EventName")),
-        ],
-        "left",
-    )
-    return joined.select(*[F.col(f"_rows.{c}") for c in rows.columns], F.col("_names.EventDWKey"))
-
-
-def race_rows(feed: DataFrame, season: Seasons = None, per_event: bool | None = None) -> DataFrame:
+def race_rows(feed: DataFrame, season: Seasons = None) -> DataFrame:
     """Rows of race sessions, tagged with the event key of their Season and EventName.
 
     The session-type and season tests are plain column comparisons so that
     they reach the Parquet scan (row-group statistics and partition pruning).
-    Sample feeds (those with a SessionTime per car) are keyed per event.
     """
-    if per_event is None:
-        per_event = "Driver" in feed.columns and "SessionTime" in feed.columns
     rows = feed.where(is_race_session() & season_filter(F.col("Season"), season))
-    return with_event_key(rows, per_event)
+    return rows.withColumn("EventDWKey", event_key())
 
 
 def select_session(
-    feed: DataFrame, season: int, event_name: str, session_type: str = "R"
+    feed: DataFrame, session_type: str = "R", season: Seasons = None, event_name: str | None = None
 ) -> DataFrame:
-    """The rows of one session (e.g. the 2021 Spanish race or its qualifying)."""
-    return feed.where(
-        (F.col("Season") == F.lit(season))
-        & (F.col("EventName") == F.lit(event_name))
-        & (F.col("SessionType") == F.lit(session_type))
-    )
-
-
-def union_feeds(*frames: DataFrame) -> DataFrame:
-    """Stack per-driver (or per-session) frames by column name, keeping
-    duplicates; a multi-path scan of the landed files does the same in one read."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """The rows of one type of session, or of one session (e.g. the 2021 Spanish qualifying)."""
+    rows = feed.where((F.col("SessionType") == F.lit(session_type)) & season_filter(F.col("Season"), season))
+    return rows if event_name is None else rows.where(F.col("EventName") == F.lit(event_name))

@@ -8,12 +8,11 @@ readers of one season skip the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock import schemas
 from paddock.operators.calendar import pending_keys
-from paddock.operators.common import Seasons, race_rows
+from paddock.operators.common import Seasons, race_rows, select_session
 from paddock.operators.facts import rows_of_events
 from paddock.operators.sqlkey import key_sql
 from paddock.warehouse import Warehouse
@@ -27,10 +26,13 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schemas.columns(schema))
 
 
-def archive_session_feed(feed: DataFrame, session_type: str, path: str) -> DataFrame:
-    """Append every row of a feed with the given session type, unchanged; the
-    archive folder is created on first use.  Returns the archive."""
-    _append(feed.where(F.col("SessionType") == F.lit(session_type)), path)
+def archive_session_feed(
+    feed: DataFrame, session_type: str, path: str, season: Seasons = None, event_name: str | None = None
+) -> DataFrame:
+    """Append every row of a feed with the given session type, unchanged; with a
+    season and an event name, only those of one session.  The archive folder is
+    created on first use.  Returns the archive."""
+    _append(select_session(feed, session_type, season, event_name), path)
     return read_archive(feed.sparkSession, path, feed.schema)
 
 

@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from paddock import schemas
 from paddock.plans import archive
 from paddock.sources import Landing
+from tests import fixtures as fx
 from tests.conftest import data_root
 
 
@@ -36,3 +38,11 @@ def test_backfill_in_passes_equals_one_pass_and_reruns_change_nothing(spark):
     assert contents(passes) == contents(one)
     loads.backfill_all_seasons(passes, land.calendar(), land.race_feeds(), seasons_per_pass=10)
     assert contents(passes) == contents(one)
+
+
+def test_one_session_is_archived_and_no_other(spark, scratch):
+    feed = fx.frame(spark, schemas.SESSION_LAPS, [
+        lap for season in (2021, 2022) for name in ("Alpha", "Bravo") for kind in "QR" for lap in fx.laps(season, name, 1, 2, kind)
+    ])
+    rows = archive.archive_session_feed(feed, "Q", scratch + "/laps", 2021, "Bravo").collect()
+    assert [(r.Season, r.EventName, r.SessionType) for r in rows] == [(2021, "Bravo", "Q")] * 2

@@ -88,10 +88,10 @@ def test_new_events_keeps_batch_duplicates(spark):
 
 def test_enrich_only_matching_rows(spark):
     left = spark.createDataFrame(
-        [("a", 1), ("a", 2), ("b", 1), ("a", None)], "sha256_cpn STRING, rank INT"
+        [("a", 1), ("a", 2), ("b", 1), ("a", None)], "car STRING, rank INT"
     )
-    right = spark.createDataFrame([("a", "x")], "sha256_cpn STRING, payload STRING")
-    out = enrich_matching_rows(left, right, ["sha256_cpn"], F.col("_l.rank") == 1)
+    right = spark.createDataFrame([("a", "x")], "car STRING, payload STRING")
+    out = enrich_matching_rows(left, right, ["car"], F.col("_l.rank") == 1)
     got = sorted((tuple(r) for r in out.collect()), key=repr)
     assert got == sorted([("a", 1, "x"), ("a", 2, None), ("b", 1, None), ("a", None, None)], key=repr)
 

@@ -1,5 +1,5 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python UDF
-runs, and the hot event name is never a shuffle key for sample feeds."""
+runs, and building a report neither reads data nor plans a shuffle of samples."""
 
 import contextlib
 import io
@@ -48,7 +48,12 @@ def test_moving_filter_and_pruning_reach_the_scan(spark, tables):
     assert "GreaterThan(nGear,0)" in plan and "GreaterThan(Speed,0.0)" in plan
 
 
-def test_sample_feed_key_join_is_broadcast(spark, tables):
+def test_building_a_report_starts_no_job(spark, tables):
+    spark.sparkContext.setJobGroup("building", "reports are lazy")
+    for name in ("project_telemetry", "pending_feed_rows", "pending_race_weather"):
+        getattr(reports, f"run_{name}")(spark, tables)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("tests", "")
+    assert list(started) == []
     plan = plan_of(reports.run_project_telemetry(spark, tables))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert "Exchange" not in plan and "Join" not in plan
