@@ -194,14 +194,13 @@ def train(texts: list[str], labels: Sequence[int], readings: int = 12_000, batch
     """A network fitted to texts with labels 1 (toxic) and 0, over at least three passes and ``readings`` texts."""
     rng, network = np.random.default_rng(seed), Network(seed)
     wanted = np.asarray(labels, dtype=np.float32)
-    words = [WORD.findall(text.lower()) for text in texts]
-    place = {w: i for i, w in enumerate(dict.fromkeys(w for some in words for w in some))}
+    place: dict[str, int] = {}
+    numbered = [np.array([place.setdefault(w, len(place)) for w in WORD.findall(text.lower())], dtype=np.int32) for text in texts]
     if not place or wanted.min() == wanted.max():
         network.values["bias"][:] = np.log((wanted.sum() + 0.5) / (len(wanted) - wanted.sum() + 0.5))
         network.values["out"][:] = 0
         return network
-    lengths = np.array([len(some) for some in words])
-    ids = np.fromiter((place[w] for some in words for w in some), np.int64, int(lengths.sum()))
+    lengths, ids = np.array([len(some) for some in numbered]), np.concatenate(numbered)
     begin = np.cumsum(lengths) - lengths
     rows, grams, starts = hashed(list(place))
     ends = np.append(starts, len(grams))
