@@ -6,11 +6,14 @@ from collections import Counter
 
 import pytest
 
+from paddock.llm import ngram_scores
 from paddock.llm.ngram_scores import score_documents
 from tests.llm.rows import ODD, documents, prose
 
 
-def test_scores_equal_plain_counts(spark):
+@pytest.mark.parametrize("vocabulary", [1 << 20, 20, 0])
+def test_scores_equal_plain_counts(spark, monkeypatch, vocabulary):
+    monkeypatch.setattr(ngram_scores, "VOCABULARY", vocabulary)
     rng = random.Random(12)
     texts = [*ODD, *(prose(rng, rng.randrange(1, 80), 60) for _ in range(400)), *["the same few words"] * 50]
     split = ["".join(c.lower() if c.isascii() else c for c in t or "").encode().split() for t in texts]
