@@ -14,6 +14,7 @@ from paddock.llm import (
     near_duplicates,
     near_vectors,
     ngram_scores,
+    phrases,
     repeats,
     secrets,
     token_files,
@@ -100,3 +101,8 @@ def run_ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that earlier documents hold."""
     return repeats.without_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
