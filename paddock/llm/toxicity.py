@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 WINDOW, STEP = 40, 20  # words of a window, and from one window to the next
 UNITS, WIDTH = 8, 16  # states of each direction, and size of an embedding
 WORD_ROWS, GRAM_ROWS = 1 << 14, 1 << 15  # embeddings; words and n-grams share them by hash
-CACHE_WORDS = 400_000
+CACHE_WORDS, BLOCK_WORDS = 400_000, 8_000
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 4_000, 100_000
 
 
@@ -49,7 +49,7 @@ def hashed(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     five = np.where(left >= 5, five, three)
     three = np.where(left >= 3, three, mixed)
     spread = np.uint64(0xD6E8FEB86659FD93)
-    grams = np.stack([(three * spread) >> np.uint64(49), (five * spread) >> np.uint64(49)], axis=1).ravel().astype(np.int64)
+    grams = np.stack([(three * spread) >> np.uint64(49), (five * spread) >> np.uint64(49)], axis=1).ravel().astype(np.int32)
     places = np.arange(len(codes), dtype=np.uint64) - np.repeat(starts, lengths).astype(np.uint64)
     whole = np.add.reduceat(mixed * (places * np.uint64(2) + np.uint64(1)) * spread, starts)
     return ((whole ^ (whole >> np.uint64(29))) * spread >> np.uint64(50)).astype(np.int64), grams, starts * 2
@@ -202,7 +202,12 @@ def train(texts: list[str], labels: Sequence[int], readings: int = 12_000, batch
         return network
     lengths, ids = np.array([len(some) for some in numbered]), np.concatenate(numbered)
     begin = np.cumsum(lengths) - lengths
-    rows, grams, starts = hashed(list(place))
+    # Some thousand words at a time: hashing and embedding take far more memory than what they give.
+    known = list(place)
+    blocks = [hashed(known[i : i + BLOCK_WORDS]) for i in range(0, len(known), BLOCK_WORDS)]
+    rows, grams = (np.concatenate([b[i] for b in blocks]) for i in range(2))
+    before = np.cumsum([0, *(len(b[1]) for b in blocks)])
+    starts = np.concatenate([b[2] + n for b, n in zip(blocks, before)])
     ends = np.append(starts, len(grams))
     text, first = windows(lengths)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.values.items()}
@@ -210,7 +215,7 @@ def train(texts: list[str], labels: Sequence[int], readings: int = 12_000, batch
     for turn in range(max(3, -(-readings // len(texts)))):
         if turn:  # the highest window of each text
             scorer = Scorer(network)
-            scorer.table = network.inputs(network.embedded(rows, grams, starts))
+            scorer.table = np.concatenate([network.inputs(network.embedded(*b)) for b in blocks])
             logits = scorer.window_logits(ids, lengths)[2]
             order = np.lexsort((logits, text))
             chosen = order[np.searchsorted(text, np.arange(len(texts)), "right") - 1]
