@@ -176,14 +176,33 @@ def colliding_event_keys(calendar: DataFrame) -> DataFrame:
     )
 
 
-def calendar_latest_snapshot(calendar: DataFrame) -> DataFrame:
-    """Each season's events as of its most recent fetch, exact repeats removed."""
+def latest_fetches(calendar: DataFrame) -> DataFrame:
+    """The rows of each season's most recent fetch, as landed."""
     latest = calendar.groupBy("Season").agg(F.max("FetchedAt").alias("FetchedAt"))
-    snapshot = (
-        calendar.where(F.col("EventName").isNotNull())
-        .join(latest, ["Season", "FetchedAt"], "left_semi")
-        .dropDuplicates()
+    return calendar.join(latest, ["Season", "FetchedAt"], "left_semi")
+
+
+#: The fetched columns that later fetches may correct; the name gives the key and stays.
+VERSIONED = [c for c in schemas.CALENDAR_COLUMNS if c != "EventName"]
+
+
+def latest_versions(calendar: DataFrame) -> DataFrame:
+    """(EventDWKey, latest, disputed): what the last fetch holding each key says of the event.
+
+    ``latest`` has the ``VERSIONED`` columns.  Rows of that fetch that differ from each
+    other, null being a value of its own, make the key disputed.
+    """
+    keyed = keyed_calendar(calendar)
+    newest = keyed.groupBy("EventDWKey").agg(F.max("FetchedAt").alias("FetchedAt"))
+    says = F.struct(*VERSIONED)
+    return keyed.join(newest, ["EventDWKey", "FetchedAt"], "left_semi").groupBy("EventDWKey").agg(
+        F.min(says).alias("latest"), (~F.min(says).eqNullSafe(F.max(says))).alias("disputed")
     )
+
+
+def calendar_latest_snapshot(calendar: DataFrame) -> DataFrame:
+    """Each season's events as of its most recent fetch, exact repeats removed."""
+    snapshot = latest_fetches(calendar).where(F.col("EventName").isNotNull()).dropDuplicates()
     return snapshot.select(
         "Season",
         "RoundNumber",

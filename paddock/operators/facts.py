@@ -41,11 +41,14 @@ def lap_facts(keyed_laps: DataFrame) -> DataFrame:
     return _project(keyed_laps, schemas.LAP_DATA_SCHEMA, LAPS_RENAMES)
 
 
+def car_samples(keyed_telemetry: DataFrame) -> DataFrame:
+    """All keyed race-session samples, stationary ones too, with the columns of car_data."""
+    return _project(keyed_telemetry, schemas.CAR_DATA_SCHEMA, TELEMETRY_RENAMES)
+
+
 def car_facts(keyed_telemetry: DataFrame) -> DataFrame:
     """car_data rows: keyed race-session samples where the car is in gear and moving."""
-    return _project(
-        keyed_telemetry.where(moving_filter()), schemas.CAR_DATA_SCHEMA, TELEMETRY_RENAMES
-    )
+    return car_samples(keyed_telemetry.where(moving_filter()))
 
 
 def weather_summary(weather: DataFrame, by: list[str], with_samples: bool = False) -> DataFrame:

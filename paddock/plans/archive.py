@@ -18,6 +18,10 @@ from paddock.operators.sqlkey import key_sql
 from paddock.warehouse import Warehouse
 
 
+#: The feeds of a session, by table name.
+SESSION_FEEDS = ["session_results", "session_weather", "session_laps", "car_telemetry", "car_positions", "race_control"]
+
+
 def _append(df: DataFrame, path: str) -> None:
     df.hint("rebalance", "Season").write.mode("append").partitionBy("Season").parquet(path)
 
@@ -36,6 +40,20 @@ def archive_session_feed(
     return read_archive(feed.sparkSession, path, feed.schema)
 
 
+def archive_session(
+    feeds: dict[str, DataFrame], season: int, event_name: str, session_type: str, folder: str
+) -> dict[str, DataFrame]:
+    """Append every row of one session to an archive table per feed, unchanged.
+
+    ``feeds`` and the returned archives go by table name; each archive is a table of that
+    name in ``folder``, created on first use even if its feed has no rows.  The warehouse
+    is neither read nor written.
+    """
+    return {
+        name: archive_session_feed(feed, session_type, f"{folder}/{name}", season, event_name) for name, feed in feeds.items()
+    }
+
+
 RESULTS_ARCHIVE = T.StructType(
     schemas.SESSION_RESULTS.fields + [T.StructField("RaceDWKey", T.StringType(), True)]
 )
@@ -91,3 +109,13 @@ def scan_positions(positions: DataFrame, path: str) -> DataFrame:
 CONTROL_MESSAGES_SQL = f"SELECT *, {key_sql()} AS EventDWKey FROM race_control WHERE SessionType = 'R'"
 
 RACE_POSITIONS_SQL = f"SELECT *, {key_sql()} AS EventDWKey FROM car_positions WHERE SessionType = 'R'"
+
+FIRST_RACE_ARCHIVE_SQL = (
+    "WITH r AS (SELECT Season AS s, EventName AS e FROM session_results WHERE SessionType = 'R' ORDER BY s, e LIMIT 1) "
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS feed, (SELECT count(*) FROM {t}, r WHERE {_of}) AS archived_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {t}.* FROM {t}, r WHERE {_of})) AS distinct_rows"
+        for _of in ["Season = s AND EventName = e AND SessionType = 'R'"]
+        for t in SESSION_FEEDS
+    )
+)

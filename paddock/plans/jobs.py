@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.plans import archive, loads, schedule
+from paddock.functions import is_race_session
+from paddock.operators.quality import repeated_feed_rows
+from paddock.plans import archive, loads, references, schedule
 from paddock.session import new_run_folder
 from paddock.sources import Landing
 from paddock.warehouse import Warehouse
@@ -116,3 +118,34 @@ def run_scan_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Car positions of every race, appended to a new positions table."""
     land = Landing(spark, tables_dir)
     return archive.scan_positions(land.positions(), new_run_folder(spark, "positions"))
+
+
+def run_refresh_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse calendar after every event took over its latest fetch."""
+    land = Landing(spark, tables_dir)
+    return schedule.refresh_calendar(fresh_warehouse(spark, land), land.calendar())[0]
+
+
+def run_mark_cancelled_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse calendar after cancelled events were taken off the work list."""
+    land = Landing(spark, tables_dir)
+    marked = schedule.mark_cancelled_events(fresh_warehouse(spark, land), land.calendar(), land.results())
+    return marked.select("EventYear", "RoundNumber", "EventName", "EventDate", "EventDWLoad", "EventDWKey")
+
+
+def run_check_feed_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every feed that refer to an unknown event or car, set aside in new quarantine tables."""
+    land = Landing(spark, tables_dir)
+    feeds = {name: land.table(name) for name in archive.SESSION_FEEDS}
+    return references.check_feed_references(feeds, land.stored_schedule(), land.calendar(), new_run_folder(spark, "quarantine"))
+
+
+def run_archive_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first landed race, archived feed by feed: rows and distinct rows of each archive."""
+    land = Landing(spark, tables_dir)
+    race = land.results().where(is_race_session()).orderBy("Season", "EventName").first()
+    season, name = (race.Season, race.EventName) if race else (0, "")
+    feeds = {name: land.table(name) for name in archive.SESSION_FEEDS}
+    archives = archive.archive_session(feeds, season, name, "R", new_run_folder(spark, "session-archive"))
+    counted = repeated_feed_rows(archives)
+    return counted.select(F.col("table_name").alias("feed"), F.col("total_rows").alias("archived_rows"), "distinct_rows")

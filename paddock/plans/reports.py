@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.functions.text import stringify
-from paddock.operators import analysis, calendar, facts, joins, quality, timeseries
+from paddock.operators import analysis, calendar, championship, facts, joins, laps, quality, timeseries, tracks
 from paddock.operators.common import Seasons
 from paddock.sources import Landing
 
@@ -243,3 +243,31 @@ def run_lap_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed, throttle and braking profile of every lap from its telemetry."""
     land = Landing(spark, tables_dir)
     return timeseries.lap_profiles(land.telemetry(), land.laps())
+
+
+def run_lap_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running order of every race, lap by lap."""
+    return laps.lap_chart(Landing(spark, tables_dir).laps())
+
+
+def run_tyre_wear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lap time that each tyre compound loses per lap of age in every race."""
+    return laps.tyre_wear(Landing(spark, tables_dir).laps())
+
+
+def run_fastest_lap_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed against distance over each car's fastest lap of every session."""
+    land = Landing(spark, tables_dir)
+    return laps.fastest_lap_traces(land.laps(), land.telemetry())
+
+
+def run_track_speed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed on each patch of track in every race."""
+    land = Landing(spark, tables_dir)
+    return tracks.track_speed_map(land.positions(), land.telemetry())
+
+
+def run_championship_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The championship table after every landed race."""
+    land = Landing(spark, tables_dir)
+    return championship.championship_standings(land.results(), land.calendar())

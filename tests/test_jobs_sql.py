@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from paddock.plans import archive, jobs, loads, schedule
+from paddock.plans import archive, jobs, loads, references, schedule
 from paddock.streaming import jobs as streams
 from paddock.streaming import runs
 from tests.compare import assert_same_bag
@@ -22,6 +22,10 @@ CASES = {
     "archive_pending_results": archive.PENDING_RESULTS_ARCHIVE_SQL,
     "scan_control_messages": archive.CONTROL_MESSAGES_SQL,
     "scan_positions": archive.RACE_POSITIONS_SQL,
+    "refresh_calendar": schedule.REFRESHED_CALENDAR_SQL,
+    "mark_cancelled_events": schedule.CANCELLED_EVENTS_SQL,
+    "check_feed_references": references.FEED_REFERENCES_SQL,
+    "archive_session": archive.FIRST_RACE_ARCHIVE_SQL,
 }
 
 STREAMS = {

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from paddock.functions import text
-from paddock.operators import analysis, calendar, facts, quality, timeseries
+from paddock.operators import analysis, calendar, championship, facts, laps, quality, timeseries, tracks
 from paddock.plans import reports
 from tests.compare import assert_same_bag
 from tests.conftest import data_root
@@ -48,6 +48,11 @@ CASES = {
     "laps_with_telemetry": timeseries.LAPS_WITH_TELEMETRY_SQL,
     "stringify": text.WEATHER_TEXT_SQL,
     "lap_profiles": timeseries.LAP_PROFILES_SQL,
+    "lap_chart": laps.LAP_CHART_SQL,
+    "tyre_wear": laps.TYRE_WEAR_SQL,
+    "fastest_lap_traces": laps.FASTEST_LAP_TRACES_SQL,
+    "track_speed_map": tracks.TRACK_SPEED_MAP_SQL,
+    "championship_standings": championship.CHAMPIONSHIP_STANDINGS_SQL,
 }
 
 
