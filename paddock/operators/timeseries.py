@@ -289,9 +289,9 @@ def merge_car_and_position(
         "SessionTime",
         "Source",
         *[_interpolate(t, car_prev, car_next, c).alias(c) for c in CAR_CHANNELS],
-        *[F.coalesce(car_prev[c], car_next[c]).alias(c) for c in CAR_STATES],
+        *[F.when(car_prev.isNotNull(), car_prev[c]).otherwise(car_next[c]).alias(c) for c in CAR_STATES],
         *[_interpolate(t, pos_prev, pos_next, c).alias(c) for c in POS_CHANNELS],
-        *[F.coalesce(pos_prev[c], pos_next[c]).alias(c) for c in POS_STATES],
+        *[F.when(pos_prev.isNotNull(), pos_prev[c]).otherwise(pos_next[c]).alias(c) for c in POS_STATES],
     )
     untimed = u.where(F.col("SessionTime").isNull()).drop("_b")
     return merged.unionByName(untimed)

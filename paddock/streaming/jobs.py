@@ -123,8 +123,12 @@ def stream_schedule_sync(
     """
     warehouse.ensure_tables()
     spark, path = warehouse.spark, checkpoint.rstrip("/") + "-stored-keys"
-    if _table_beside(spark, path, "EventDWKey STRING") is None:
-        warehouse.read(schemas.EVENT_SCHEDULE).select("EventDWKey").distinct().write.parquet(path)
+    known = _table_beside(spark, path, "EventDWKey STRING")
+    if known is None or known.isEmpty():
+        # One file, which appears whole or not at all, and a row without a key: a list without rows was never finished.
+        keys = warehouse.read(schemas.EVENT_SCHEDULE).select("EventDWKey").distinct()
+        nothing = spark.createDataFrame([(None,)], "EventDWKey STRING")
+        keys.union(nothing).coalesce(1).write.mode("overwrite").parquet(path)
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         seasons = [r.Season for r in batch.select("Season").distinct().collect()]
@@ -173,17 +177,17 @@ def stream_race_loader(
     warehouse.ensure_tables()
     spark, path, columns = warehouse.spark, checkpoint.rstrip("/") + "-races", "EventDWKey STRING, published BOOLEAN"
 
-    def publish(touched: set[str]) -> None:
+    def publish(touched: set[str], starting: bool = False) -> None:
         notes = _table_beside(spark, path, columns)
         known = {r.EventDWKey: r.published for r in notes.groupBy("EventDWKey").agg(F.max("published").alias("published")).collect()} if notes else {}
         pending = set(loads.pending_batch(warehouse))
-        keys = {k for k in touched if k in pending or known.get(k)} | {k for k, done in known.items() if not done and k in pending}
+        keys = {k for k in touched if k in pending or known.get(k)} | {k for k, done in known.items() if (starting or not done) and k in pending}
         new = [(k, k in keys) for k in sorted(touched | keys) if known.get(k) != (k in keys)]
         if new:  # before the facts, so that a stop in between forgets no race
             spark.createDataFrame(new, columns).coalesce(1).write.mode("append").parquet(path)
         loads.publish_events(warehouse, land.race_feeds(), sorted(keys))
 
-    publish(set())
+    publish(set(), starting=True)
     touched = None
     for name in ["session_results", "session_weather", "session_laps", "car_telemetry"]:
         s = land.stream(name, max_files).where(F.col("SessionType") == F.lit("R")).select(*SESSION)

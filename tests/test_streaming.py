@@ -1,6 +1,9 @@
 """Streams over a landing folder that grows between runs: restarts from the
 checkpoint neither lose nor double rows, and late rows reload a race."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from paddock import schemas
@@ -142,3 +145,33 @@ def test_schedule_sync_does_not_depend_on_files_or_their_order(spark, scratch):
         loads.set_flags(wh, [KA], "Y")
     rows = wh.read(schemas.EVENT_SCHEDULE).collect()
     assert sorted((r.EventDWKey, r.EventDate.day, r.EventDWLoad) for r in rows) == [(KA, 7, "Y"), (KA, 8, "Y"), (KB, 5, "N")]
+
+
+def test_unfinished_list_of_stored_events_is_written_anew(spark, scratch):
+    root, wh, ckpt = scratch + "/landing", Warehouse(spark, scratch + "/warehouse"), scratch + "/ckpt"
+    wh.ensure_tables()
+    add_event(spark, wh, A, KA)
+    before = wh.read(schemas.EVENT_SCHEDULE).collect()
+    os.makedirs(ckpt + "-stored-keys/_temporary/0")  # as a stop within that write leaves it
+    land_file(spark, root, "race_calendar", schemas.RACE_CALENDAR, [fx.event(2021, A, 1, 21, fetched=2)])
+    jobs.stream_schedule_sync(Landing(spark, root, suffix=""), wh, ckpt)
+    assert wh.read(schemas.EVENT_SCHEDULE).collect() == before
+
+
+def test_race_loader_tries_again_what_it_noted_but_never_wrote(spark, scratch, monkeypatch):
+    root, wh, ckpt = scratch + "/landing", Warehouse(spark, scratch + "/warehouse"), scratch + "/ckpt"
+    wh.ensure_tables()
+    land_race(spark, root, A, [90.0])
+    land = Landing(spark, root, suffix="")
+    jobs.stream_race_loader(land, wh, ckpt)  # the race is not on the calendar yet
+    add_event(spark, wh, A, KA)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the facts")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "publish_events", stop)
+        with pytest.raises(RuntimeError):
+            jobs.stream_race_loader(land, wh, ckpt)
+    jobs.stream_race_loader(land, wh, ckpt)
+    assert status_of(wh, KA) == {KA: (True, 2, 1)}

@@ -183,3 +183,10 @@ def test_a_sample_at_the_same_time_gives_its_own_value(spark):
         fx.frame(spark, schemas.CAR_TELEMETRY, car), fx.frame(spark, schemas.CAR_POSITIONS, [position])
     )
     assert [(r.Speed, r.X) for r in merged.where("Source = 'pos'").collect()] == [(100.0, 1.0)]
+
+
+def test_states_come_from_the_latest_sample_even_if_unknown(spark):
+    cars = [dict(BASE, Driver="1", SessionTime=t, nGear=g, Speed=1.0) for t, g in [(0, 3), (1_000_000, None), (2_000_000, 5)]]
+    places = [dict(BASE, Driver="1", SessionTime=1_500_000, X=0.0, Status="OnTrack")]
+    merged = merge_car_and_position(fx.frame(spark, schemas.CAR_TELEMETRY, cars), fx.frame(spark, schemas.CAR_POSITIONS, places))
+    assert merged.where("Source = 'pos'").first().nGear is None
