@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 12  # bytes of a q-gram
-PIECE = 160  # bytes of a piece; pieces of an item overlap by half
-LEAST = 25  # shorter items say too little to be told from ordinary text
+PIECE = 80  # bytes of a piece; pieces of an item overlap by half, so that 120 bytes from any place hold a whole one
+LEAST = Q  # shorter items say too little to be told from ordinary text
 BLOCK = 1_000_000  # bytes of benchmark text compared at a time
 TABLE_BITS = 20
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
@@ -177,8 +177,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> Da
     """(doc_id, leaks) of every row: the benchmark items in its text.
 
     ``share`` is the edit budget: edits for each byte of a piece.  Items shorter than
-    ``LEAST`` bytes in plain form are left out.  An item that stands in the text only in
-    part is found if one of its pieces is.
+    ``LEAST`` bytes in plain form are left out, and those of less than 24 bytes have to stand
+    there word for word.  An item that stands in the text only in part is found if one of its
+    pieces is, as in each excerpt of one and a half ``PIECE``.
     """
     columns = [leak_finder(pieces)("text") for pieces in benchmark_blocks(benchmark, share)]
     nothing = F.array().cast("array<struct<item_id: long, edits: int>>")

@@ -8,6 +8,10 @@ when the aligned words cover enough of the template.
 A stretch is looked at only where one of the template's key words stands.  Key
 words are the longest words of a template, so many that no text without any of
 them could reach the coverage.
+
+Many notices differ only in the name or version of the license.  So the words that name
+licenses, and all numbers, have to be the same in the stretch as in the template.  Where
+notices overlap, the one with the most aligned words stays.
 """
 
 from __future__ import annotations
@@ -21,6 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
+License for more details."""
+
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list
+of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+
+#: Words that tell one license from another, besides numbers.
+NAMES = frozenset(["affero", "apache", "bsd", "cc", "gnu", "lesser", "library", "mit", "mozilla", "mpl", "nc", "nd", "noncommercial", "sa", "sharealike"])
+
 #: Notices as projects write them into files and pages, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -36,18 +55,18 @@ rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
 persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software.""",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
-License for more details.""",
+    "GPL-3.0 header": GPL_HEADER,
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0 header": GPL_HEADER.replace("version 3", "version 2"),
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-3.0 header": GPL_HEADER.replace("General", "Lesser General"),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-4.0 short": "Licensed under CC BY 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list
-of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice,
-this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-distribution.""",
+    "BSD-2-Clause": BSD_TEXT,
+    "BSD-3-Clause": BSD_TEXT + """ Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
@@ -89,6 +108,11 @@ def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def telling(words: list[str]) -> list[str]:
+    """The words that name a license or its version."""
+    return [w for w in words if w in NAMES or w.isdigit()]
+
+
 class Scanner:
     """Templates made ready: their words, and the key words with their places."""
 
@@ -112,10 +136,11 @@ class Scanner:
         for word, where in places.items():
             self.keys.add_word(word, word)
         self.places = places
+        self.telling = {name: telling(words) for name, words in self.words.items()}
         self.keys.make_automaton()
 
     def scan(self, text: str) -> list[dict]:
-        """Notices in a text, in order; spans in characters, end exclusive, none within another of its template."""
+        """Notices in a text, in order; spans in characters, end exclusive, none overlapping another."""
         low = text.lower()
         if next(self.keys.iter(low), None) is None:
             return []
@@ -133,11 +158,17 @@ class Scanner:
                 pairs = patience(words[low_end : at - place + len(template) + slack], template)
                 if len(pairs) >= self.coverage * len(template):
                     first, last = low_end + pairs[0][0], low_end + pairs[-1][0]
-                    best[name, first] = (len(pairs) / len(template), last)
-                    done[name] = last + 1
+                    if telling(words[first : last + 1]) == self.telling[name]:
+                        best[name, first] = (len(pairs), last)
+                        done[name] = last + 1
+        kept: list[tuple[int, int, int, str]] = []  # first and last word, aligned words, name
+        for (name, first), (pairs, last) in sorted(best.items(), key=lambda x: (-x[1][0], x[1][0] - x[1][1], x[0])):
+            at = bisect_left(kept, (first,))
+            if (at == 0 or kept[at - 1][1] < first) and (at == len(kept) or kept[at][0] > last):
+                kept.insert(at, (first, last, pairs, name))
         return [
-            {"license": name, "start": spans[first][0], "end": spans[last][1], "coverage": share}
-            for (name, first), (share, last) in sorted(best.items(), key=lambda x: (x[0][1], x[0][0]))
+            {"license": name, "start": spans[first][0], "end": spans[last][1], "coverage": pairs / len(self.words[name])}
+            for first, last, pairs, name in kept
         ]
 
 

@@ -2,8 +2,9 @@
 
 A word scores the share of its predecessor's occurrences that it follows; if no
 other occurrence of the pair exists, 0.4 times its own share of all words.  The
-counts are those of the whole corpus without the occurrence that is scored, so a
-text does not vouch for itself.
+counts are those of the whole corpus without the one occurrence that is scored.  A pair
+that stands once in the corpus is thus unseen, while a text that repeats a pair does
+vouch for it.
 
 Pairs are exploded from the documents and joined to the count table of pairs,
 both partitioned by the pair's hash.  For that, a block of documents sends each
@@ -52,6 +53,16 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray
         yield ids, np.concatenate(hashes), np.array([len(h) for h in hashes])
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Ascending 64-bit numbers as the steps between them, byte by byte: the upper bytes are mostly zeros, which compress."""
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 class Vocabulary:
     """Counts of the most frequent words, and of document starts, by hash."""
 
@@ -123,15 +134,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
             edges = np.searchsorted(pairs[key], np.array([i * 2**64 // parts for i in range(1, parts)], dtype=np.uint64))
             edges = [0, *edges.tolist(), len(key)]
             start_of = np.append(np.searchsorted(entry, key), len(entry))
-            names = np.array([NO_ID if i is None else i for i in ids], dtype=np.int64).tobytes()
+            names = np.array([NO_ID if i is None else i for i in ids], dtype=np.int64)
             rows = {c: [] for c in ("part", "ids", "pairs", "after", "single", "rare_before", "rare_word", "holders", "document", "times")}
             for part, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                 if a < b:
                     k, e = key[a:b], slice(start_of[a], start_of[b])
-                    for c, v in (("part", part), ("ids", names), ("pairs", pairs[k].tobytes()), ("after", after[k].astype(np.float16).tobytes()),
+                    held, own = np.unique(document[entry[e]], return_inverse=True)
+                    for c, v in (("part", part), ("ids", names[held].tobytes()), ("pairs", planes(pairs[k])), ("after", after[k].astype(np.float16).tobytes()),
                                  ("single", single[k].astype(np.float16).tobytes()),
                                  ("rare_before", previous[k][np.isnan(after[k])].tobytes()), ("rare_word", words[k][np.isnan(single[k])].tobytes()), ("holders", holders[a:b].tobytes()),
-                                 ("document", document[entry[e]].tobytes()), ("times", times[e].tobytes())):
+                                 ("document", own.astype(np.uint16).tobytes()), ("times", times[e].tobytes())):
                         rows[c].append(v)
             yield pa.RecordBatch.from_pydict({c: pa.array(v, pa.int32() if c == "part" else pa.binary()) for c, v in rows.items()})
 
@@ -140,7 +152,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if not rows:
             return
-        pairs = [np.frombuffer(row["pairs"], np.uint64) for row in rows]
+        pairs = [from_planes(row["pairs"]) for row in rows]
         counts = []
         for row in rows:
             holders, times = np.frombuffer(row["holders"], np.uint16), np.frombuffer(row["times"], np.uint32)
