@@ -20,6 +20,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +78,10 @@ def word_encoder(tokenizer_file: str, id_type: str = "<u4") -> Callable[[list[st
         if len(known) > CACHE_WORDS:
             known.clear()
             known[""] = b""
-        codes = [list(map(known.get, words)) for words in split]
-        holes = [(words, code) for words, code in zip(split, codes, strict=True) if None in code]
-        if holes:
-            learn({w for words, code in holes for w, c in zip(words, code, strict=True) if c is None})
-            for words, code in holes:
-                code[:] = [known[w] if c is None else c for w, c in zip(words, code, strict=True)]
-        return [b"".join(code) for code in codes]
+        new = set(chain.from_iterable(split)).difference(known)
+        if new:
+            learn(new)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
