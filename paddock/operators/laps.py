@@ -92,6 +92,38 @@ def fastest_lap_traces(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     )
 
 
+def lap_time_losses(laps: DataFrame, telemetry: DataFrame, sections: int = 25) -> DataFrame:
+    """Where on the lap each car loses time to the session's fastest lap, in microseconds.
+
+    Each trace of ``fastest_lap_traces`` is cut into ``sections`` of equal length between 0
+    and its own last distance, so that laps measured slightly longer or shorter compare.  A
+    car reaches a cut on the straight line between the samples before and after it.  The
+    reference is the fastest of the laps left (then the smallest car number); laps that
+    cover no distance are left out.
+    """
+    traces = fastest_lap_traces(laps, telemetry)
+    lap = Window.partitionBy(*CAR_SESSION).orderBy("SessionTime")
+    whole = Window.partitionBy(*CAR_SESSION)
+    steps = traces.select(
+        *CAR_SESSION, "elapsed", "distance", F.max("distance").over(whole).alias("length"),
+        F.lag("elapsed").over(lap).alias("elapsed_before"), F.lag("distance").over(lap).alias("distance_before"),
+    ).where("length > 0")
+    cut = F.explode(F.sequence(F.lit(0), F.lit(sections))).alias("section")
+    cuts = steps.select("*", cut).withColumn("at", F.when(F.col("section") == sections, F.col("length")).otherwise(F.col("length") * F.col("section") / sections))
+    between = (F.col("at") - F.col("distance_before")) / (F.col("distance") - F.col("distance_before"))
+    reached = cuts.where(F.when(F.isnull("distance_before"), F.col("section") == 0).otherwise((F.col("distance_before") < F.col("at")) & (F.col("at") <= F.col("distance")))).select(
+        *CAR_SESSION, "section",
+        F.coalesce(F.col("elapsed_before") + between * (F.col("elapsed") - F.col("elapsed_before")), F.col("elapsed").cast("double")).alias("time"),
+    )
+    timed = reached.withColumn("section_time", F.col("time") - F.lag("time").over(Window.partitionBy(*CAR_SESSION).orderBy("section"))).where("section > 0")
+    timed = timed.join(fastest_lap_of_each_car(laps).select(*CAR_SESSION, "LapTime"), CAR_SESSION)
+    best = Window.partitionBy(*RACE, "SessionType", "section").orderBy("LapTime", "DriverNumber")  # one row for each car
+    return timed.select(
+        *CAR_SESSION, F.col("section").cast("long").alias("section"), "section_time",
+        (F.col("section_time") - F.first("section_time").over(best)).alias("loss"),
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their landed names).
 LAP_CHART_SQL = """
 WITH e AS (SELECT Season, EventName, LapNumber, DriverNumber, min(Time) AS t FROM session_laps
@@ -139,3 +171,29 @@ SELECT Season, EventName, SessionType, DriverNumber, SessionTime, elapsed, Speed
                                                      ORDER BY SessionTime) AS distance
 FROM d
 """
+
+LAP_TIME_LOSSES_SQL = f"""
+WITH t AS ({FASTEST_LAP_TRACES_SQL}),
+l AS (SELECT Season, EventName, SessionType, DriverNumber, max(distance) AS length FROM t GROUP BY ALL HAVING length > 0),
+c AS (SELECT *, CASE WHEN section = 25 THEN length ELSE length * section / 25 END AS cut
+      FROM l, (SELECT unnest(range(26)) AS section)),
+f AS (SELECT c.Season, c.EventName, c.SessionType, c.DriverNumber, section, cut, min(elapsed) AS ends
+      FROM c JOIN t USING (Season, EventName, SessionType, DriverNumber) WHERE distance >= cut GROUP BY ALL),
+b AS (SELECT f.*, max(elapsed) AS begins FROM f LEFT JOIN t ON t.Season = f.Season AND t.EventName = f.EventName
+           AND t.SessionType = f.SessionType AND t.DriverNumber = f.DriverNumber AND elapsed < ends GROUP BY ALL),
+r AS (SELECT b.Season, b.EventName, b.SessionType, b.DriverNumber, section,
+             CASE WHEN begins IS NULL THEN ends
+                  ELSE begins + (cut - x.distance) / (y.distance - x.distance) * (ends - begins) END AS time
+      FROM b LEFT JOIN t x ON x.Season = b.Season AND x.EventName = b.EventName AND x.SessionType = b.SessionType
+                AND x.DriverNumber = b.DriverNumber AND x.elapsed = begins
+             JOIN t y ON y.Season = b.Season AND y.EventName = b.EventName AND y.SessionType = b.SessionType
+                AND y.DriverNumber = b.DriverNumber AND y.elapsed = ends),
+s AS (SELECT a.*, z.time - a.time AS section_time FROM r a JOIN r z ON a.Season = z.Season AND a.EventName = z.EventName
+           AND a.SessionType = z.SessionType AND a.DriverNumber = z.DriverNumber AND z.section = a.section + 1),
+q AS (SELECT Season, EventName, SessionType, DriverNumber, min(LapTime) AS LapTime FROM session_laps
+      WHERE IsAccurate AND LapStartTime IS NOT NULL AND Time IS NOT NULL GROUP BY ALL)
+SELECT Season, EventName, SessionType, DriverNumber, section + 1 AS section, section_time,
+       section_time - first_value(section_time) OVER (PARTITION BY Season, EventName, SessionType, section
+                                                      ORDER BY LapTime, DriverNumber) AS loss
+FROM s JOIN q USING (Season, EventName, SessionType, DriverNumber)
+"""

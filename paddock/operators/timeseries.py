@@ -35,17 +35,16 @@ def telemetry_sample_gaps(telemetry: DataFrame, bucket_us: int = GAP_BUCKET_US)
     the gap across a bucket edge is the next bucket's first value minus the
     previous non-empty bucket's last value.
     """
-    t = telemetry.select(
-        *CAR_SESSION, "SessionTime", _bucket("SessionTime", bucket_us).alias("_b")
-    ).distinct()
-    in_bucket = Window.partitionBy(*CAR_SESSION, "_b").orderBy("SessionTime")
-    prev = F.lag("SessionTime").over(in_bucket)
-    t = t.withColumn("_prev", prev)
-    per_bucket = t.groupBy(*CAR_SESSION, "_b").agg(
-        F.max(F.col("SessionTime") - F.col("_prev")).alias("_gap"),
-        F.min("SessionTime").alias("_lo"),
-        F.max("SessionTime").alias("_hi"),
-        F.count("SessionTime").alias("_n"),
+    # The distinct values of a bucket are few, so one aggregate gathers them and the gaps come from that array.
+    values = telemetry.groupBy(*CAR_SESSION, _bucket("SessionTime", bucket_us).alias("_b")).agg(
+        F.array_sort(F.collect_set("SessionTime")).alias("_t")
+    )
+    steps = F.greatest(F.size("_t") - 1, F.lit(0))
+    gaps = F.zip_with(F.slice("_t", 2, steps), F.slice("_t", 1, steps), lambda later, earlier: later - earlier)
+    per_bucket = values.select(
+        *CAR_SESSION, "_b",
+        F.array_max(gaps).alias("_gap"), F.array_min("_t").alias("_lo"), F.array_max("_t").alias("_hi"),
+        F.size("_t").cast("long").alias("_n"),
     )
     across = Window.partitionBy(*CAR_SESSION).orderBy("_b")
     per_bucket = per_bucket.withColumn("_cross", F.col("_lo") - F.lag("_hi").over(across))

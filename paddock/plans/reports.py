@@ -271,3 +271,9 @@ def run_championship_standings(spark: SparkSession, tables_dir: str) -> DataFram
     """The championship table after every landed race."""
     land = Landing(spark, tables_dir)
     return championship.championship_standings(land.results(), land.calendar())
+
+
+def run_lap_time_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where on the lap each car loses time to the session's fastest lap."""
+    land = Landing(spark, tables_dir)
+    return laps.lap_time_losses(land.laps(), land.telemetry())

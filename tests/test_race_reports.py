@@ -85,3 +85,15 @@ def test_standings_go_by_the_latest_dates_and_keep_absent_cars(spark):
         + [("Alpha Grand Prix", 2, "1", 25.0, 1), ("Alpha Grand Prix", 2, "2", 25.0, 1), ("Alpha Grand Prix", 2, "3", 0.3, 3)]
         + [("Unknown Prize", 3, "1", 25.0, 1), ("Unknown Prize", 3, "2", 25.0, 1), ("Unknown Prize", 3, "3", 0.3, 3), ("Unknown Prize", 3, "4", 0.0, 4)]
     )
+
+
+def test_lap_time_losses(spark):
+    # Car 1 covers 100 m in 10 s, at one speed; car 2 stands for a second halfway; car 3 never moves.
+    rows = [lap(c, 1.0, 20_000_000, LapStartTime=0, LapTime=t) for c, t in [("1", 10), ("2", 11), ("3", 1)]]
+    cars = [("1", 0, 36.0), ("1", 10_000_000, 36.0), ("2", 0, 36.0), ("2", 5_000_000, 36.0), ("2", 6_000_000, 0.0), ("2", 11_000_000, 36.0), ("3", 0, 0.0), ("3", 9, 0.0)]
+    telemetry = fx.frame(spark, schemas.CAR_TELEMETRY, [RACE | {"Driver": d, "SessionTime": t, "Speed": v} for d, t, v in cars])
+    found = laps.lap_time_losses(fx.frame(spark, schemas.SESSION_LAPS, rows), telemetry, sections=4).collect()
+    assert sorted(tuple(r)[3:] for r in found) == [
+        *[("1", i, approx(2_500_000), approx(0)) for i in (1, 2, 3, 4)],
+        ("2", 1, approx(2_500_000), approx(0)), ("2", 2, approx(2_500_000), approx(0, abs=1)), ("2", 3, approx(3_500_000), approx(1_000_000)), ("2", 4, approx(2_500_000), approx(0, abs=1)),
+    ]
