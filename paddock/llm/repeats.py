@@ -1,12 +1,14 @@
 """Cut out passages that stand word for word in an earlier document, by suffix arrays.
 
 A passage is repeated if a string of ``LENGTH`` bytes also starts in a document
-with a smaller id.  Strings are dealt out by minimizer: the least hash among the
-shorter strings inside them, which equal strings have in common.  Neighbouring
-strings with one minimizer form a run, and only runs whose minimizer stands in
-several documents go on.  The distinct runs of a minimizer are sorted together
-as suffixes, and neighbours with a long enough common start are repeats.  Where a
-minimizer has very many runs, their single strings are grouped all over the cluster.
+with a smaller id.  Strings are dealt out by minimizer: the first of the least hashes
+among the shorter strings inside them, which equal strings have at the same place.
+Neighbouring strings with one minimizer form a run.  Runs are compared by digest, and
+all but those of the first document are repeats as a whole.  Only where a minimizer
+has different runs in several documents are their bytes fetched, once for each
+distinct run, and sorted together as suffixes; neighbours with a long enough common
+start are repeats.  Where a minimizer has very many runs, their single strings are
+grouped all over the cluster.
 
 The suffix array is built group by group: suffixes with the same first Lyndon
 word form a group, groups are refined from the greatest to the least through
@@ -18,6 +20,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,11 @@ from pyspark.sql import functions as F
 from paddock.llm.cells import in_cells
 from paddock.llm.frames import saved
 
-LENGTH, GRAM = 50, 32
-BLOCK_BYTES = 4_000_000
+LENGTH, GRAM = 50, 24
+SPAN = LENGTH - GRAM + 1  # places of the shorter string in a string
+BLOCK_BYTES = 16_000_000
+PARTS = 4  # parts that a task works through one after the other
+WHOLE, FEW, CROWDED = 0, 1, 2  # a repeat as a whole; one of few or of very many runs to look into
 SORTED_BYTES = 200_000  # most bytes of runs that are sorted as suffixes together
 CUT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -81,185 +88,239 @@ def suffix_array(text: list[int]) -> list[int]:
         s, i = result[i], i + 1
 
 
-def runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Minimizers of all strings of ``LENGTH`` bytes: where each run of equal ones starts, and its value."""
+def hashes(data: bytes) -> np.ndarray:
+    """A hash of each string of ``GRAM`` bytes."""
     n = len(data) - GRAM + 1
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     low = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for i in (8, 16, 24):
+    for i in range(8, GRAM, 8):
         low ^= low >> np.uint64(31)
         low *= np.uint64(0xC2B2AE3D27D4EB4F)
         low += eight[i : i + n]
     low ^= low >> np.uint64(29)
     low *= np.uint64(0xD6E8FEB86659FD93)
-    width, span = 1, LENGTH - GRAM + 1
-    while width * 2 <= span:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    if width < span:
-        low = np.minimum(low[: -(span - width)], low[span - width :])
-    first = np.append(0, np.flatnonzero(low[1:] != low[:-1]) + 1)
-    return first, low[first]
+    return low ^ (low >> np.uint64(32))
 
 
-def shared_minimizers(texts: DataFrame) -> DataFrame:
-    """(doc_id, names): minimizers of each document that other documents have too, as 64-bit numbers.
+def runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, minimizer and digest of each run of strings that have their minimizer at one place."""
+    every = low = hashes(data)
+    place, width = np.arange(len(low), dtype=np.int64), 1
+    while width < SPAN:
+        step = min(width, SPAN - width)
+        place = np.where(low[step:] < low[:-step], place[step:], place[:-step])
+        low = np.minimum(low[step:], low[:-step])
+        width += step
+    start = np.append(0, np.flatnonzero(place[1:] != place[:-1]) + 1)
+    end = np.append(start[1:], len(place)) + LENGTH - 1
+    digest = (end - start).astype(np.uint64)
+    for i in range(5):  # these five overlap, so that they cover the run
+        digest = digest * np.uint64(0x9E3779B97F4A7C15) + every[start + (end - start - GRAM) * i // 4]
+        digest ^= digest >> np.uint64(32)
+    return start, end, low[start], digest
 
-    Each block of documents sends its minimizers to the parts they belong to, and no minimizer more
-    than twice; what else the block knows to be shared goes to any part and comes back as it is.
+
+def packed(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress better."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(d, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for d in data])
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before."""
+    return np.append(len(columns[0]) > 0, np.any([c[1:] != c[:-1] for c in columns], axis=0))[: len(columns[0])]
+
+
+def found_runs(texts: DataFrame) -> DataFrame:
+    """(doc_id, start, end, kind) of all runs that are repeats as a whole or have to be looked into.
+
+    Each block of documents sends its runs to the parts they belong to, but not those that an earlier
+    document of the block has too; these are repeats already and go along as joined spans.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = tasks * PARTS
     edges = np.array([i * 2**64 // parts for i in range(1, parts)], dtype=np.uint64)
+    columns = {"names": np.uint64, "digests": np.uint64, "docs": np.int64, "starts": np.int64, "ends": np.int64}
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block() -> pa.RecordBatch:
-            names, owner = np.concatenate(found), np.repeat(np.arange(len(ids)), [len(f) for f in found])
-            order = np.argsort(names, kind="stable")
-            names, owner = names[order], np.array(ids, dtype=np.int64)[owner[order]]
-            asked = np.append([True, True], names[2:] != names[:-2])[: len(names)]
-            known = (ids[0] % parts, names[~asked].tobytes(), owner[~asked].tobytes(), True)
-            names, owner = names[asked], owner[asked]
-            cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
-            rows = [(p, names[a:b].tobytes(), owner[a:b].tobytes(), False) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-            rows += [known] if known[1] else []
-            kinds = (pa.int32(), pa.binary(), pa.binary(), pa.bool_())
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=["part", "names", "owners", "known"]
-            )
+    def block(ids: list[int], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        docs = np.repeat(np.array(ids, dtype=np.int64), [len(f[0]) for f in found])
+        starts, ends, names, digests = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.lexsort((docs, digests, names))
+        names, digests, docs, starts, ends = (c[order] for c in (names, digests, docs, starts, ends))
+        new = changes(names, digests)
+        asked = docs == docs[new][np.cumsum(new) - 1]
+        order = np.flatnonzero(~asked)[np.lexsort((starts[~asked], docs[~asked]))]
+        known = [docs[order], starts[order], ends[order]]
+        apart = changes(known[0]) | np.append(True, known[1][1:] > known[2][:-1])[: len(order)]
+        last = np.append(apart[1:], True)[: len(order)]
+        rows = [(ids[0] % parts, b"", b"", packed(known[0][apart]), packed(known[1][apart]), packed(known[2][last]))] if len(order) else []
+        sent = [c[asked] for c in (names, digests, docs, starts, ends)]
+        cuts = [0, *np.searchsorted(sent[0], edges).tolist(), len(sent[0])]
+        rows += [(p, *(packed(c[a:b]) for c in sent)) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 5], strict=True)], names=["part", *columns])
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 data = (text.as_py() or "").encode("utf-8", "replace")
                 if len(data) >= LENGTH and doc_id is not None:
                     ids.append(doc_id)
-                    found.append(np.unique(runs(data)[1]))
+                    found.append(runs(data))
                     size += len(data)
                 if size > BLOCK_BYTES:
-                    yield block()
+                    yield block(ids, found)
                     ids, found, size = [], [], 0
         if ids:
-            yield block()
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        if not rows:
-            return
-        names = np.concatenate([np.frombuffer(r["names"], np.uint64) for r in rows])
-        owners = np.concatenate([np.frombuffer(r["owners"], np.int64) for r in rows])
-        known = np.repeat([r["known"] for r in rows], [len(r["names"]) // 8 for r in rows])
-        _, place = np.unique(names, return_inverse=True)
-        shared = known | (np.bincount(place, ~known)[place] > 1)
-        names, owners = names[shared], owners[shared]
-        order = np.argsort(owners, kind="stable")
-        names, owners = names[order], owners[order]
-        cuts = np.append(np.flatnonzero(np.append(True, owners[1:] != owners[:-1])) if len(owners) else [], len(owners)).astype(int)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(owners[cuts[:-1]]), pa.array([names[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names=["doc_id", "names"]
-        )
+            yield block(ids, found)
 
-    sent = texts.mapInArrow(send, "part int, names binary, owners binary, known boolean")
-    return sent.repartitionById(parts, "part").mapInArrow(match, "doc_id long, names binary")
+    def compared(rows: list[dict]) -> pa.RecordBatch:
+        known = [r for r in rows if not r["names"]]
+        asked = [r for r in rows if r["names"]]
+        out = [[unpacked([r[c] for r in known], np.int64) for c in ("docs", "starts", "ends")] + [np.full(sum(len(r["docs"]) // 8 for r in known), WHOLE)]] if known else []
+        if asked:
+            names, digests, docs, starts, ends = (unpacked([r[c] for r in asked], kind) for c, kind in columns.items())
+            order = np.lexsort((docs, digests, names))
+            names, digests, docs, starts, ends = (c[order] for c in (names, digests, docs, starts, ends))
+            new, name = changes(names, digests), changes(names)
+            whole = docs > docs[new][np.cumsum(new) - 1]
+            group, at = np.cumsum(name) - 1, np.flatnonzero(name)
+            firsts = np.where(whole, docs[new][np.cumsum(new) - 1], docs)
+            several = (np.minimum.reduceat(firsts, at) < np.maximum.reduceat(firsts, at))[group]
+            size = np.bincount(group, np.where(new, ends - starts, 0))[group]
+            kind = np.where(whole, WHOLE, np.where(size > SORTED_BYTES, CROWDED, FEW))
+            out.append([c[whole | several] for c in (docs, starts, ends, kind)])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=["doc_id", "start", "end", "kind"])
 
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (row for batch in batches for row in batch.to_pylist())
+        for _, rows in groupby(each, key=itemgetter("part")):
+            yield compared(list(rows))
 
-def shared_runs(texts: DataFrame) -> DataFrame:
-    """(key, doc_id, start, run) of the runs whose minimizers stand in several documents."""
+    sent = texts.mapInArrow(send, "part int, names binary, digests binary, docs binary, starts binary, ends binary")
+    dealt = sent.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part")
+    return dealt.mapInArrow(match, "doc_id long, start long, end long, kind long")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                data = batch.column("text")[row].as_py().encode("utf-8", "replace")
-                first, names = runs(data)
-                last = np.append(first[1:], len(data) - LENGTH + 1) + LENGTH - 1
-                wanted = np.flatnonzero(np.isin(names, np.frombuffer(b"".join(batch.column("names")[row].as_py()), np.uint64)))
-                yield pa.RecordBatch.from_pydict({
-                    "key": names[wanted].view(np.int64), "doc_id": np.full(len(wanted), batch.column("doc_id")[row].as_py(), dtype=np.int64),
-                    "start": first[wanted], "run": pa.array([data[first[i] : last[i]] for i in wanted.tolist()], pa.binary()),
-                })
 
-    names = shared_minimizers(texts).groupBy("doc_id").agg(F.collect_list("names").alias("names"))
-    return texts.join(names, "doc_id").mapInArrow(cut, "key long, doc_id long, start long, run binary")
+def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of runs to look into: once for each distinct run of a document, with all its starts."""
+    for batch in batches:
+        rows = []
+        for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "few")), strict=True):
+            spans = spans.as_py()
+            if not spans:
+                continue
+            data = text.as_py().encode("utf-8", "replace")
+            every, starts = hashes(data), {}
+            for span in spans:
+                starts.setdefault(data[span["start"] : span["end"]], []).append(span["start"])
+            for run, places in starts.items():
+                at = int(every[places[0] : places[0] + SPAN].argmin())
+                rows.append((int(every[places[0] + at].view(np.int64)), 0, 0, doc_id.as_py(), run, at, np.array(places, "<i8").tobytes()))
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [[]] * 7, kinds, strict=True)],
+            names=["key", "low", "high", "doc_id", "run", "at", "starts"],
+        )
 
 
 def repeated_in(cell: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Where the distinct runs of one minimizer hold strings of runs that stand in earlier documents."""
-    order = np.argsort(cell["first"], kind="stable")
-    texts, firsts = [cell["run"][i] for i in order], cell["first"][order].tolist()
+    """Where the distinct runs of one minimizer hold strings of runs that stand in earlier documents.
+
+    The minimizer is in every string and counts as one symbol.  An equal string goes on for half of
+    the other bytes at least before it or after it, so runs that have neither in common are left out.
+    """
+    half = SPAN // 2
+    rows = list(zip(cell["doc_id"].tolist(), cell["run"], cell["at"].tolist(), cell["starts"], strict=True))
+    sides = [(run[at - half : at] if at >= half else None, run[at + GRAM : at + GRAM + half]) for _, run, at, _ in rows]
+    before, after = (Counter(s) for s in zip(*sides, strict=True))
+    rows = [r for r, (b, a) in zip(rows, sides, strict=True) if (b is not None and before[b] > 1) or (len(a) == half and after[a] > 1)]
     symbols: list[int] = []
     owner: list[int] = []
-    left: list[int] = []  # bytes up to the end of the run
-    for i, text in enumerate(texts):  # each run ends with a number of its own
-        symbols += [b + len(texts) for b in text] + [i]
+    left: list[int] = []  # symbols up to the end of the run
+    for i, (_, run, at, _) in enumerate(rows):  # each run ends with a number of its own
+        text = [b + len(rows) for b in run[:at]] + [256 + len(rows)] + [b + len(rows) for b in run[at + GRAM :]]
+        symbols += [*text, i]
         owner += [i] * (len(text) + 1)
         left += range(len(text), -1, -1)
-    suffixes = [s for s in suffix_array(symbols) if left[s] >= LENGTH]
     found: dict[int, list[int]] = {}
     group: list[int] = []
-    for s in [*suffixes, None]:
-        if group and s is not None and symbols[s : s + LENGTH] == symbols[group[0] : group[0] + LENGTH]:
+    for s in [*(s for s in suffix_array(symbols) if left[s] >= SPAN), None]:
+        if group and s is not None and symbols[s : s + SPAN] == symbols[group[0] : group[0] + SPAN]:
             group.append(s)
             continue
-        least = min((firsts[owner[g]] for g in group), default=0)
+        least = min((rows[owner[g]][0] for g in group), default=0)
         for g in group:
-            if firsts[owner[g]] > least:
-                found.setdefault(owner[g], []).append(len(texts[owner[g]]) - left[g])
+            if rows[owner[g]][0] > least:
+                found.setdefault(owner[g], []).append(len(rows[owner[g]][1]) - GRAM + 1 - left[g])
         group = [] if s is None else [s]
-    some = sorted(found)
     return {
-        "key": np.full(len(some), cell["key"][0]), "run": np.array([texts[i] for i in some], dtype=object),
-        "places": np.array([np.array(sorted(found[i]), "<i8").tobytes() for i in some], dtype=object),
+        "doc_id": np.array([rows[i][0] for i in found], dtype=np.int64), "starts": np.array([rows[i][3] for i in found], dtype=object),
+        "places": np.array([np.array(places, "<i8").tobytes() for places in found.values()], dtype=object),
     }
 
 
-def repeated_strings(runs: DataFrame) -> DataFrame:
-    """The same as ``repeated_in`` for runs of any number, by grouping all strings of ``LENGTH`` bytes in them."""
-    at = F.explode(F.sequence(F.lit(0), F.length("run") - LENGTH)).alias("at")
-    strings = runs.select("key", "run", "first", at).withColumn("string", F.substring("run", F.col("at") + 1, F.lit(LENGTH)))
-    least = strings.groupBy("string").agg(F.min("first").alias("least"))
-    found = strings.join(least, "string").where("first > least").groupBy("key", "run").agg(F.collect_list("at").alias("strings"))
-    return found.withColumn("places", F.lit(None).cast("binary"))
+def repeated_strings(texts: DataFrame) -> DataFrame:
+    """(doc_id, start) of repeated strings in the runs of ``crowded`` minimizers, by grouping all strings in them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "crowded")), strict=True):
+                spans = spans.as_py()
+                if spans:
+                    data = text.as_py().encode("utf-8", "replace")
+                    starts = [s for span in spans for s in range(span["start"], span["end"] - LENGTH + 1)]
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": pa.array([doc_id.as_py()] * len(starts), pa.int64()), "start": pa.array(starts, pa.int64()),
+                        "string": pa.array([data[s : s + LENGTH] for s in starts], pa.binary()),
+                    })
+
+    strings = texts.mapInArrow(cut, "doc_id long, start long, string binary")
+    least = strings.groupBy("string").agg(F.min("doc_id").alias("least"))
+    return strings.join(least, "string").where("doc_id > least").select("doc_id", "start")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every row of (doc_id, text).
 
     ``kept`` is what is left of the text as UTF-8 bytes.  Null counts as empty.  ``doc_id`` is to
-    be unique; a text without one is neither cut nor compared.
+    be unique; a text without one is neither cut nor compared.  All texts are shuffled once: the
+    search for bytes and the final cut read the same shuffle files.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = saved(shared_runs(texts), "shared-runs")
-    distinct = saved(found.groupBy("key", "run").agg(F.min("doc_id").alias("first")), "distinct-runs")
-    several = distinct.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.length("run")).alias("bytes")).where("n > 1")
-    cells = distinct.join(several.where(F.col("bytes") <= SORTED_BYTES).select("key"), "key")
-    cells = cells.select("key", F.lit(0).alias("low"), F.lit(0).alias("high"), "run", "first")
-    partly = in_cells(cells, repeated_in, "key long, run binary, places binary").withColumn("strings", F.lit(None).cast("array<int>"))
-    crowded = repeated_strings(distinct.join(several.where(F.col("bytes") > SORTED_BYTES).select("key"), "key"))
-    known = distinct.join(partly.unionByName(crowded), ["key", "run"], "left")
-    hits = (
-        found.join(known, ["key", "run"])
-        .select("doc_id", "start", F.when(F.col("doc_id") > F.col("first"), F.length("run")).alias("whole"), "places", "strings")
-        .where("whole IS NOT NULL OR places IS NOT NULL OR strings IS NOT NULL")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "whole", "places", "strings")).alias("hits"))
-        .withColumnRenamed("doc_id", "known")
+    span = F.struct("start", "end")
+    found = saved(found_runs(texts), "found-runs").groupBy(F.col("doc_id").alias("known")).agg(
+        *[F.collect_list(F.when(F.col("kind") == kind, span)).alias(name) for name, kind in [("whole", WHOLE), ("few", FEW), ("crowded", CROWDED)]]
     )
+    marked = texts.join(found.hint("merge"), F.col("doc_id") == F.col("known"), "left").drop("known")
+
+    def wanted(kind: str) -> DataFrame:
+        return marked.select("doc_id", F.when(F.size(kind) > 0, F.col("text")).alias("text"), kind)
+
+    cells = wanted("few").mapInArrow(fetched, "key long, low int, high int, doc_id long, run binary, at long, starts binary")
+    sorted_together = in_cells(cells, repeated_in, "doc_id long, starts binary, places binary")
+    partly = sorted_together.unionByName(repeated_strings(wanted("crowded")), allowMissingColumns=True)
+    partly = partly.groupBy(F.col("doc_id").alias("known")).agg(F.collect_list(F.struct("starts", "places", "start")).alias("partly"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column("text"), batch.column("hits"), strict=True):
+            for text, whole, strings in zip(*(batch.column(c) for c in ("text", "whole", "partly")), strict=True):
                 data = (text.as_py() or "").encode("utf-8", "replace")
                 gone = np.zeros(len(data) + 1, dtype=np.int64)
-                for hit in spans.as_py() or []:
-                    if hit["whole"] is not None:
-                        gone[hit["start"]] += 1
-                        gone[hit["start"] + hit["whole"]] -= 1
-                    else:
-                        places = np.frombuffer(hit["places"], "<i8") if hit["places"] else np.array(hit["strings"])
-                        places = places + hit["start"]
-                        np.add.at(gone, places, 1)
-                        np.add.at(gone, places + LENGTH, -1)
+                for hit in whole.as_py() or []:
+                    gone[hit["start"]] += 1
+                    gone[hit["end"]] -= 1
+                for hit in strings.as_py() or []:
+                    places = np.array([hit["start"]])
+                    if hit["places"]:
+                        places = np.add.outer(np.frombuffer(hit["starts"], "<i8"), np.frombuffer(hit["places"], "<i8")).ravel()
+                    np.add.at(gone, places, 1)
+                    np.add.at(gone, places + LENGTH, -1)
                 removed = np.cumsum(gone)[:-1] > 0
                 kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
                 starts = int(np.count_nonzero(removed[1:] & ~removed[:-1]) + (len(removed) > 0 and removed[0]))
@@ -271,4 +332,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    return texts.join(hits, F.col("doc_id") == F.col("known"), "left").select("doc_id", "text", "hits").mapInArrow(cut, f"doc_id long, {CUT}")
+    cut_from = marked.join(partly.hint("merge"), F.col("doc_id") == F.col("known"), "left")
+    return cut_from.select("doc_id", "text", "whole", "partly").mapInArrow(cut, f"doc_id long, {CUT}")
