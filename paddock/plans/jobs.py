@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import is_race_session
+from paddock.operators.drivers import driver_dimension
 from paddock.operators.quality import repeated_feed_rows
 from paddock.plans import archive, loads, references, schedule
 from paddock.session import new_run_folder
@@ -149,3 +150,9 @@ def run_archive_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = archive.archive_session(feeds, season, name, "R", new_run_folder(spark, "session-archive"))
     counted = repeated_feed_rows(archives)
     return counted.select(F.col("table_name").alias("feed"), F.col("total_rows").alias("archived_rows"), "distinct_rows")
+
+
+def run_driver_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driver dimension, written to a warehouse table of its own and read back."""
+    land = Landing(spark, tables_dir)
+    return fresh_warehouse(spark, land).replace_dimension("driver_dimension", driver_dimension(land.results(), land.calendar()))

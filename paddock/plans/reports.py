@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.functions.text import stringify
-from paddock.operators import analysis, calendar, championship, facts, joins, laps, quality, timeseries, tracks
+from paddock.operators import analysis, calendar, championship, conditions, facts, joins, laps, quality, timeseries, tracks
 from paddock.operators.common import Seasons
 from paddock.sources import Landing
 
@@ -277,3 +277,9 @@ def run_lap_time_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where on the lap each car loses time to the session's fastest lap."""
     land = Landing(spark, tables_dir)
     return laps.lap_time_losses(land.laps(), land.telemetry())
+
+
+def run_lap_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lap with the weather it began in and the flags shown during it."""
+    land = Landing(spark, tables_dir)
+    return conditions.lap_conditions(land.laps(), land.weather(), land.table("race_control"))

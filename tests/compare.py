@@ -34,6 +34,8 @@ def _norm(v):
         if math.isinf(v):
             return v
         return round(v, 6) + 0.0
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if hasattr(v, "item"):

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from paddock.operators import drivers
 from paddock.plans import archive, jobs, loads, references, schedule
 from paddock.streaming import jobs as streams
 from paddock.streaming import runs
@@ -26,6 +27,7 @@ CASES = {
     "mark_cancelled_events": schedule.CANCELLED_EVENTS_SQL,
     "check_feed_references": references.FEED_REFERENCES_SQL,
     "archive_session": archive.FIRST_RACE_ARCHIVE_SQL,
+    "driver_dimension": drivers.DRIVER_DIMENSION_SQL,
 }
 
 STREAMS = {

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from paddock.functions import text
-from paddock.operators import analysis, calendar, championship, facts, laps, quality, timeseries, tracks
+from paddock.operators import analysis, calendar, championship, conditions, facts, laps, quality, timeseries, tracks
 from paddock.plans import reports
 from tests.compare import assert_same_bag, duck
 from tests.conftest import data_root
@@ -53,6 +53,7 @@ CASES = {
     "fastest_lap_traces": laps.FASTEST_LAP_TRACES_SQL,
     "track_speed_map": tracks.TRACK_SPEED_MAP_SQL,
     "championship_standings": championship.CHAMPIONSHIP_STANDINGS_SQL,
+    "lap_conditions": conditions.LAP_CONDITIONS_SQL,
 }
 
 
