@@ -17,6 +17,7 @@ from paddock import schemas
 from paddock.functions import is_race_session
 from paddock.operators.drivers import driver_dimension
 from paddock.operators.quality import repeated_feed_rows
+from paddock.operators.ratings import driver_ratings
 from paddock.plans import archive, loads, references, schedule
 from paddock.session import new_run_folder
 from paddock.sources import Landing
@@ -156,3 +157,8 @@ def run_driver_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The driver dimension, written to a warehouse table of its own and read back."""
     land = Landing(spark, tables_dir)
     return fresh_warehouse(spark, land).replace_dimension("driver_dimension", driver_dimension(land.results(), land.calendar()))
+
+
+def run_driver_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every driver's strength on one scale, from who finished ahead of whom in all landed races."""
+    return driver_ratings(Landing(spark, tables_dir).results())
