@@ -46,6 +46,17 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def strings_beside(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[re.Match, bool]]:
+    """Every long string of the text, and whether one of the spans touches it; one pass over both."""
+    starts = sorted((a, b) for _, a, b in spans)
+    at, reached = 0, 0  # spans that start before the string's end, and the furthest end among them
+    for m in STRING.finditer(text):
+        while at < len(starts) and starts[at][0] < m.end():
+            reached = max(reached, starts[at][1])
+            at += 1
+        yield m, reached > m.start()
+
+
 def contexts(text: str) -> np.ndarray:
     """Codes of each character with the two before it; the start counts as a symbol of its own."""
     c = np.concatenate([[len(ALPHABET)] * 2, CODE[np.frombuffer(text.encode("ascii", "replace"), dtype=np.uint8)]])
@@ -93,9 +104,8 @@ def labelled_strings(docs: DataFrame, limit: int = 20_000) -> DataFrame:
             seen: dict[str, int] = {}
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                spans = pattern_spans(text)
-                for m in STRING.finditer(text):
-                    seen[m.group()] = max(seen.get(m.group(), 0), int(any(a < m.end() and m.start() < b for _, a, b in spans)))
+                for m, touched in strings_beside(text, pattern_spans(text)):
+                    seen[m.group()] = max(seen.get(m.group(), 0), int(touched))
             yield pa.RecordBatch.from_pydict(
                 {"string": pa.array(seen, pa.string()), "label": pa.array(seen.values(), pa.int32())}
             )
@@ -122,11 +132,11 @@ def secret_spans(model: np.ndarray, margin: float = 0.5):
             for text in column:
                 text = text.as_py() or ""
                 found = pattern_spans(text)
-                base = list(found)
-                for m in STRING.finditer(text):
-                    a, b = m.span()
-                    if not any(s < b and a < e for _, s, e in base) and ratio(model, m.group()) > margin:
-                        found.append(("random", a, b))
+                found += [
+                    ("random", *m.span())
+                    for m, touched in strings_beside(text, found)
+                    if not touched and ratio(model, m.group()) > margin
+                ]
                 found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
                 out.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
             yield pa.array(out, SPANS)

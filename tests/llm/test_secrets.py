@@ -3,7 +3,7 @@
 import random
 import re
 
-from paddock.llm.secrets import find_secrets, fit, random_strings, ratio
+from paddock.llm.secrets import STRING, find_secrets, fit, pattern_spans, random_strings, ratio, strings_beside
 from tests.llm.rows import ODD, documents, prose
 
 ASSIGN = re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -43,3 +43,20 @@ def test_models_tell_random_strings_from_identifiers():
     model = fit([*((name(), 0) for _ in range(2000)), *random_strings(2000)])
     assert sum(ratio(model, s) > 0 for s, _ in random_strings(500, seed=77)) >= 490
     assert sum(ratio(model, name()) > 0 for _ in range(500)) <= 5
+
+
+def test_strings_beside_spans():
+    rng = random.Random(3)
+    pieces = ["token=", "deadbeef" * 3, "AKIA" + "Q7" * 8, "plain_identifier_of_code", " ", ".", "+", "abcdefgh-ijklmnop"]  # made up
+    for _ in range(500):
+        text = "".join(rng.choices(pieces, k=15))
+        spans = pattern_spans(text)
+        expected = [(m.span(), any(a < m.end() and m.start() < b for _, a, b in spans)) for m in STRING.finditer(text)]
+        assert [(m.span(), touched) for m, touched in strings_beside(text, spans)] == expected
+
+
+def test_a_text_of_very_many_hashes(spark):
+    """Hashes made up for the test; comparing each string with each span would take hours."""
+    text = " ".join(f"{i:040x}" for i in range(100_000))
+    (row,) = find_secrets(documents(spark, [text]), fit(random_strings(100))).collect()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == [("hex", 41 * i, 41 * i + 40) for i in range(100_000)]
