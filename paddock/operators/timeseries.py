@@ -54,20 +54,23 @@ def telemetry_sample_gaps(telemetry: DataFrame, bucket_us: int = GAP_BUCKET_US)
     )
 
 
-def _spread(df: DataFrame, lo: str, hi_exclusive: str, width: int) -> DataFrame:
-    """One row per time bucket that the interval [lo, hi) touches."""
-    return df.withColumn(
-        "_b",
-        F.explode(
-            F.sequence(
-                _bucket(lo, width),
-                F.floor((F.col(hi_exclusive) - 1) / F.lit(width)).cast("long"),
-            )
-        ),
+def sampled_buckets(telemetry: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
+    """The time buckets in which each car and session has samples, as one array ``_held``."""
+    return telemetry.groupBy(*CAR_SESSION).agg(F.collect_set(_bucket("SessionTime", bucket_us)).alias("_held"))
+
+
+def _spread(df: DataFrame, lo: str, hi_exclusive: str, width: int, held: DataFrame) -> DataFrame:
+    """One row per time bucket with samples that the interval [lo, hi) touches.
+
+    A lap with a corrupt end, years later, makes no more rows than its car has buckets.
+    """
+    first, last = _bucket(lo, width), F.floor((F.col(hi_exclusive) - 1) / F.lit(width)).cast("long")
+    return df.join(held, CAR_SESSION).select(
+        *df.columns, F.explode(F.filter("_held", lambda b: b.between(first, last))).alias("_b")
     )
 
 
-def lap_segments(laps: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
+def lap_segments(laps: DataFrame, held: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
     """Disjoint time segments of each car and session, each with the lap that
     owns it: of the laps covering the segment, the latest start, then the
     lower lap number (repeated lap rows count once).
@@ -75,8 +78,9 @@ def lap_segments(laps: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
     Segment edges are all lap starts and ends of the car and session, so a
     lap either covers a segment whole or not at all.  Covering laps are found
     with an equi-join on (car, session, bucket), so a segment meets only the
-    laps near it.  All of this runs on the lap feed, which is small next to the
-    samples.
+    laps near it.  Segments without samples are left out (``held`` comes from
+    ``sampled_buckets``).  All of this runs on the lap feed, which is small next
+    to the samples.
     """
     spans = (
         laps.where(
@@ -104,8 +108,8 @@ def lap_segments(laps: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
     segments = edges.withColumn(
         "_hi", F.lead("_lo").over(Window.partitionBy(*CAR_SESSION).orderBy("_lo"))
     ).where(F.col("_hi").isNotNull())
-    s = _spread(segments, "_lo", "_hi", bucket_us).alias("s")
-    l = _spread(spans, "LapStartTime", "_end", bucket_us).alias("l")
+    s = _spread(segments, "_lo", "_hi", bucket_us, held).alias("s")
+    l = _spread(spans, "LapStartTime", "_end", bucket_us, held).alias("l")
     cover = s.join(
         l,
         [F.col(f"s.{c}") == F.col(f"l.{c}") for c in CAR_SESSION + ["_b"]]
@@ -142,7 +146,8 @@ def laps_with_telemetry(
     SessionTime, get null.
     """
     carry = tuple(dict.fromkeys(("SessionTime",) + tuple(carry)))
-    owned = _spread(lap_segments(laps, bucket_us), "_lo", "_hi", bucket_us).alias("o")
+    held = sampled_buckets(telemetry, bucket_us)
+    owned = _spread(lap_segments(laps, held, bucket_us), "_lo", "_hi", bucket_us, held).alias("o")
     samples = telemetry.select(
         *CAR_SESSION, *carry, _bucket("SessionTime", bucket_us).alias("_b")
     ).alias("t")

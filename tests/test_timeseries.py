@@ -173,7 +173,17 @@ def test_unknown_lap_numbers_lose_ties(spark):
     laps = [dict(fx.laps(2021, "A", 1, 1)[0], LapNumber=number) for number in (None, float("nan"), 3.0)]
     frame = fx.frame(spark, schemas.SESSION_LAPS, laps)
     assert [r.LapNumber for r in fastest_laps(frame).collect()] == [3.0]
-    assert [r.LapNumber for r in timeseries.lap_segments(frame).collect()] == [3.0]
+    held = timeseries.sampled_buckets(fx.frame(spark, schemas.CAR_TELEMETRY, fx.telemetry(2021, "A", 1, [1.0])))
+    assert [r.LapNumber for r in timeseries.lap_segments(frame, held).collect()] == [3.0]
+
+
+def test_a_lap_with_a_corrupt_end_takes_no_more_rows_than_its_car_has_buckets(spark):
+    laps = [dict(BASE, DriverNumber="1", LapNumber=float(n), LapStartTime=a, Time=b, Stint=1.0) for n, a, b in [(1, 0, 90_000_000), (2, 90_000_000, 2**62)]]
+    cars = [dict(BASE, Driver="1", SessionTime=t) for t in (0, 89_999_999, 90_000_000, 4_000_000_000, 2**61, -1, None)]
+    found = laps_with_telemetry(fx.frame(spark, schemas.CAR_TELEMETRY, cars), fx.frame(spark, schemas.SESSION_LAPS, laps))
+    assert {r.SessionTime: r.LapNumber for r in found.collect()} == {
+        0: 1.0, 89_999_999: 1.0, 90_000_000: 2.0, 4_000_000_000: 2.0, 2**61: 2.0, -1: None, None: None,
+    }
 
 
 def test_a_sample_at_the_same_time_gives_its_own_value(spark):
