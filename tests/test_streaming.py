@@ -2,6 +2,8 @@
 checkpoint neither lose nor double rows, and late rows reload a race."""
 
 import os
+from glob import glob
+from shutil import copyfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from paddock import schemas
 from paddock.operators.facts import project_telemetry, weather_means_all
 from paddock.plans import loads
 from paddock.sources import Landing
-from paddock.streaming import jobs
+from paddock.streaming import jobs, runs
 from paddock.warehouse import Warehouse
 from tests import fixtures as fx
 
@@ -57,6 +59,17 @@ def test_weather_summary_state_survives_restart(spark, scratch):
     assert got.first().samples == 4 and got.first().AirTemp == 20.0
 
 
+def test_streams_read_tables_that_are_files_or_folders(spark, scratch):
+    rows = fx.frame(spark, schemas.SESSION_WEATHER, fx.weather(2021, A, [10.0, 20.0]) + fx.weather(2021, B, [30.0]))
+    rows.repartition(3).write.parquet(f"{scratch}/folder/session_weather.parquet")
+    rows.coalesce(1).write.parquet(f"{scratch}/one")
+    os.mkdir(f"{scratch}/file")
+    copyfile(*glob(f"{scratch}/one/*.parquet"), f"{scratch}/file/session_weather.parquet")
+    for root in ("folder", "file"):
+        got = runs.run_stream_weather_summary(spark, f"{scratch}/{root}")
+        assert bag(got) == bag(weather_means_all(rows))
+
+
 def test_race_loader_reloads_on_late_rows(spark, scratch):
     root = scratch + "/landing"
     cal = [fx.event(2021, A, 1, 7), fx.event(2021, B, 2, 14)]
