@@ -29,7 +29,7 @@ from paddock.llm.frames import saved
 OUTSIDE = re.compile("[^a-zÀ-ÿ]")
 
 #: Characters of a text that are read at once, and distinct words that a task counts before it passes them on.
-SLICE, COUNTED = 4_000_000, 400_000
+SLICE, COUNTED = 4_000_000, 100_000
 #: Words of a block that are compared with each other at once; larger blocks are cut into parts of this size.
 BLOCK = 2_048
 
