@@ -23,9 +23,9 @@ def test_links_equal_those_of_all_pairs(spark):
     want_links = int(near.sum())
     got = {r.vec_id: r for r in near_vector_groups(df).collect()}
     assert len(got) == len(vectors) + len(odd)
-    assert all(got[i].n_links <= near[i].sum() for i in range(len(rows)))  # no pair twice, none below the cosine
-    assert sum(r.n_links for r in got.values()) >= 0.98 * want_links
-    assert np.mean([got[i].component_id == groups[i] for i in range(len(rows))]) >= 0.98
+    assert all(got[i].n_links == near[i].sum() for i in range(len(rows)))  # no pair twice, none below the cosine
+    assert sum(r.n_links for r in got.values()) == want_links
+    assert all(got[i].component_id == groups[i] for i in range(len(rows)))
     for i in range(len(rows), len(got)):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
@@ -42,6 +42,17 @@ def test_close_vectors_meet_in_tables_of_any_size(monkeypatch, vectors, codes, b
     assert len({row for row, _ in passed[0] & passed[1]}) >= 0.97 * len(one)
 
 
+def test_pairs_that_share_no_filter_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "MEET", 0.3)
+    monkeypatch.setattr(near_vectors, "CELL", 100)
+    monkeypatch.setattr(near_vectors, "LAST_PART", 32 * 250)
+    one, other = near_vectors.trial_pairs(np.random.default_rng(3), 400, 32)
+    other += (one - other) * 0.01  # just above the cosine
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([one, other]))]
+    got = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(i, 1, i % 400) for i in range(800)]
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vector_groups(df).count() == 0
