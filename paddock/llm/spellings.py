@@ -41,7 +41,7 @@ def word_counts(docs: DataFrame, letters: int = 5, least: int = 3) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for text in chain((t for b in batches for t in b.column(0)), [None]):
-            text, start = text.as_py().lower().decode() if text else "", 0  # bytes: only A-Z change
+            text, start = ((text.as_py() if text else None) or b"").lower().decode(), 0  # bytes: only A-Z change
             while start < len(text):
                 cut = OUTSIDE.search(text, start + SLICE) if len(text) - start > SLICE else None
                 end = cut.start() if cut else len(text)
@@ -52,7 +52,7 @@ def word_counts(docs: DataFrame, letters: int = 5, least: int = 3) -> DataFrame:
                     counts.clear()
         yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
-    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary"))
+    texts = docs.select(F.col("text").cast("binary"))  # unfiltered: a filter would compute the text a second time
     return texts.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
