@@ -13,6 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+from paddock.functions.text import computed_once
 
 CAR_SESSION = ["Season", "EventName", "SessionType", "Driver"]
 
@@ -251,20 +254,22 @@ def merge_car_and_position(
         )
 
     car_s, pos_s = sample("car", car_cols), sample("pos", pos_cols)
-    w = Window.partitionBy(*CAR_SESSION, "_b").orderBy("SessionTime", "Source")
+    is_car = F.col("Source") == "car"
+    # The bucket comes first in each key, as it tells most rows apart when they are sorted.
+    key = ["_b", *CAR_SESSION]
+    w = Window.partitionBy(*key).orderBy("SessionTime", "Source")
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    backwards = Window.partitionBy(*CAR_SESSION, "_b").orderBy(F.desc("SessionTime"), F.desc("Source"))
+    backwards = Window.partitionBy(*key).orderBy(F.desc("SessionTime"), F.desc("Source"))
     after = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timed = timed.select(
-        "*",
-        F.last(car_s, ignorenulls=True).over(before).alias("_car_prev"),
-        F.last(car_s, ignorenulls=True).over(after).alias("_car_next"),
-        F.last(pos_s, ignorenulls=True).over(before).alias("_pos_prev"),
-        F.last(pos_s, ignorenulls=True).over(after).alias("_pos_next"),
-    )
+
+    def neighbours(df: DataFrame, side: str, frame: WindowSpec) -> DataFrame:
+        """The nearest sample of the other stream within the bucket; a row has its own stream's values."""
+        near = df.select("*", F.last(car_s, ignorenulls=True).over(frame).alias("_car"), F.last(pos_s, ignorenulls=True).over(frame).alias("_pos"))
+        return near.select(*df.columns, F.when(~is_car, F.col("_car")).alias(f"_car_{side}"), F.when(is_car, F.col("_pos")).alias(f"_pos_{side}"))
+
     # Samples that sit at a bucket edge take their neighbour from the nearest
     # non-empty bucket before or after.
-    edges = timed.groupBy(*CAR_SESSION, "_b").agg(
+    edges = timed.groupBy(*key).agg(
         F.max_by(car_s, F.when(car_s.isNotNull(), F.col("SessionTime"))).alias("_car_last"),
         F.min_by(car_s, F.when(car_s.isNotNull(), F.col("SessionTime"))).alias("_car_first"),
         F.max_by(pos_s, F.when(pos_s.isNotNull(), F.col("SessionTime"))).alias("_pos_last"),
@@ -272,30 +277,32 @@ def merge_car_and_position(
     )
     wb = Window.partitionBy(*CAR_SESSION).orderBy("_b")
     earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
-    later = wb.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*CAR_SESSION).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     carry = edges.select(
-        *CAR_SESSION,
-        "_b",
+        *key,
         F.last("_car_last", ignorenulls=True).over(earlier).alias("_car_in"),
-        F.first("_car_first", ignorenulls=True).over(later).alias("_car_out"),
+        F.last("_car_first", ignorenulls=True).over(later).alias("_car_out"),
         F.last("_pos_last", ignorenulls=True).over(earlier).alias("_pos_in"),
-        F.first("_pos_first", ignorenulls=True).over(later).alias("_pos_out"),
+        F.last("_pos_first", ignorenulls=True).over(later).alias("_pos_out"),
     )
-    timed = timed.join(carry, CAR_SESSION + ["_b"], "left")
-    car_prev = F.coalesce("_car_prev", "_car_in")
-    car_next = F.coalesce("_car_next", "_car_out")
-    pos_prev = F.coalesce("_pos_prev", "_pos_in")
-    pos_next = F.coalesce("_pos_next", "_pos_out")
-    t = F.col("SessionTime")
+    timed = neighbours(neighbours(timed, "prev", before), "next", after).join(carry, key, "left")
+
+    def read(s: str, channels: list[str], states: list[str]) -> Column:
+        """The values of a stream at a row of the other one."""
+        near = F.struct(F.coalesce(f"_{s}_prev", f"_{s}_in").alias("prev"), F.coalesce(f"_{s}_next", f"_{s}_out").alias("next"))
+        return computed_once(near, lambda n: F.struct(
+            *[_interpolate(F.col("SessionTime"), n["prev"], n["next"], c).alias(c) for c in channels],
+            *[F.when(n["prev"].isNotNull(), n["prev"][c]).otherwise(n["next"][c]).alias(c) for c in states],
+        ))
+
     merged = timed.select(
-        *CAR_SESSION,
-        "Date",
-        "SessionTime",
-        "Source",
-        *[_interpolate(t, car_prev, car_next, c).alias(c) for c in CAR_CHANNELS],
-        *[F.when(car_prev.isNotNull(), car_prev[c]).otherwise(car_next[c]).alias(c) for c in CAR_STATES],
-        *[_interpolate(t, pos_prev, pos_next, c).alias(c) for c in POS_CHANNELS],
-        *[F.when(pos_prev.isNotNull(), pos_prev[c]).otherwise(pos_next[c]).alias(c) for c in POS_STATES],
+        *u.columns,
+        F.when(~is_car, read("car", CAR_CHANNELS, CAR_STATES)).alias("_car"),
+        F.when(is_car, read("pos", POS_CHANNELS, POS_STATES)).alias("_pos"),
+    ).select(
+        *CAR_SESSION, "Date", "SessionTime", "Source",
+        *[F.when(is_car, F.col(c)).otherwise(F.col(f"_car.{c}")).alias(c) for c in car_cols],
+        *[F.when(is_car, F.col(f"_pos.{c}")).otherwise(F.col(c)).alias(c) for c in pos_cols],
     )
     untimed = u.where(F.col("SessionTime").isNull()).drop("_b")
     return merged.unionByName(untimed)

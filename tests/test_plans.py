@@ -4,6 +4,7 @@ runs, and building a report neither reads data nor plans a shuffle of samples.""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -57,3 +58,15 @@ def test_building_a_report_starts_no_job(spark, tables):
     assert list(started) == []
     plan = plan_of(reports.run_project_telemetry(spark, tables))
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_merged_series_compile_to_methods_that_the_jvm_compiles_in_turn(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan has its code only then
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            reports.run_merge_car_and_position(spark, tables).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) <= 8_000  # longer methods stay interpreted
