@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from paddock.operators import quality
 from paddock.plans import reports
+from paddock.sources import Landing
 from tests.conftest import data_root
 
 
@@ -70,3 +72,9 @@ def test_merged_series_compile_to_methods_that_the_jvm_compiles_in_turn(spark, t
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
     assert sizes and max(sizes) <= 8_000  # longer methods stay interpreted
+
+
+def test_rows_are_spread_out_before_repeats_are_counted(spark, tables):
+    plan = plan_of(quality.repeated_rows(Landing(spark, tables).telemetry(), "car_telemetry"))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    assert steps.index("Exchange") < steps.index("HashAggregate")
