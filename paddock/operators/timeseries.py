@@ -58,8 +58,13 @@ def telemetry_sample_gaps(telemetry: DataFrame, bucket_us: int = GAP_BUCKET_US)
 
 
 def sampled_buckets(telemetry: DataFrame, bucket_us: int = LAP_BUCKET_US) -> DataFrame:
-    """The time buckets in which each car and session has samples, as one array ``_held``."""
-    return telemetry.groupBy(*CAR_SESSION).agg(F.collect_set(_bucket("SessionTime", bucket_us)).alias("_held"))
+    """The time buckets in which each car and session has samples, as one array ``_held``.
+
+    Buckets are made distinct before they are gathered: a task that gathers arrays for
+    many cars sorts all the rows it is given.
+    """
+    buckets = telemetry.select(*CAR_SESSION, _bucket("SessionTime", bucket_us).alias("_b")).distinct()
+    return buckets.groupBy(*CAR_SESSION).agg(F.collect_list("_b").alias("_held"))
 
 
 def _spread(df: DataFrame, lo: str, hi_exclusive: str, width: int, held: DataFrame) -> DataFrame:
@@ -145,8 +150,9 @@ def laps_with_telemetry(
     then the lower lap number.  The laps are first cut into disjoint owned
     segments (``lap_segments``), so each sample meets at most one segment: a
     left equi-join on (session, car, bucket) with a range test, and no
-    per-sample aggregation.  Samples outside every lap, or without a
-    SessionTime, get null.
+    per-sample aggregation.  A task holds its share of the segments, which are
+    few, and lets the samples pass by unsorted.  Samples outside every lap, or
+    without a SessionTime, get null.
     """
     carry = tuple(dict.fromkeys(("SessionTime",) + tuple(carry)))
     held = sampled_buckets(telemetry, bucket_us)
@@ -155,7 +161,7 @@ def laps_with_telemetry(
         *CAR_SESSION, *carry, _bucket("SessionTime", bucket_us).alias("_b")
     ).alias("t")
     joined = samples.join(
-        owned,
+        owned.hint("shuffle_hash"),
         [F.col(f"t.{c}") == F.col(f"o.{c}") for c in CAR_SESSION + ["_b"]]
         + [F.col("o._lo") <= F.col("t.SessionTime"), F.col("o._hi") > F.col("t.SessionTime")],
         "left",

@@ -78,3 +78,12 @@ def test_rows_are_spread_out_before_repeats_are_counted(spark, tables):
     plan = plan_of(quality.repeated_rows(Landing(spark, tables).telemetry(), "car_telemetry"))
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
     assert steps.index("Exchange") < steps.index("HashAggregate")
+
+
+@pytest.mark.parametrize("name", ["lap_profiles"])
+def test_samples_pass_by_their_laps_without_being_held_or_sorted(spark, tables, name):
+    plan = plan_of(getattr(reports, f"run_{name}")(spark, tables))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    assert [s for s in steps if s.endswith("Join")][-1] == "ShuffledHashJoin"
+    gathered = steps.index("ObjectHashAggregate")
+    assert "HashAggregate" in steps[:gathered]  # the buckets of samples are distinct before arrays are made
