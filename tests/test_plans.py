@@ -80,7 +80,7 @@ def test_rows_are_spread_out_before_repeats_are_counted(spark, tables):
     assert steps.index("Exchange") < steps.index("HashAggregate")
 
 
-@pytest.mark.parametrize("name", ["lap_profiles"])
+@pytest.mark.parametrize("name", ["lap_profiles", "laps_with_telemetry"])
 def test_samples_pass_by_their_laps_without_being_held_or_sorted(spark, tables, name):
     plan = plan_of(getattr(reports, f"run_{name}")(spark, tables))
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
