repeated_feed_rows: shuffle doubles as they are, not as text

Symptom: counting exact repeats moved far more data than the tables hold, as every measure was turned into text before the shuffle.
Evidence: for 6.5 million rows of all tables 314 MB were shuffled, 244 MB of them car samples with three doubles each.
Fix: rows are dealt out and grouped by their own columns; Spark sends 0.0 and -0.0, and all NaNs, to the same task, so one shuffle is still enough and the counts stay exact.
Effect: at 1 GB of input CPU 671 -> 428 s, shuffle 3.55 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 671 -> 738 MB; at 6 GB of input CPU 2354 -> 1804 s, shuffle 21.22 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.74 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 805 -> 1007 MB; with hot keys, at 1 GB of input CPU 521 -> 380 s, shuffle 3.55 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 738 MB.

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paddock.functions import event_key, flag_is, is_race_session
 from paddock.operators.calendar import pending_keys
@@ -98,15 +97,10 @@ def repeated_rows(table: DataFrame, name: str) -> DataFrame:
     Distinct rows come from a group-by over every column: nulls group
     together and NaN equals NaN, as the count requires.  Most rows are no
     repeats, so they are spread out before they are grouped: a task that groups
-    the rows it reads would hold nearly all of them.  Doubles are compared as
-    text, which tells the same values apart, so that rows move only once.
+    the rows it reads would hold nearly all of them.  Rows with 0.0 and -0.0, or
+    with different NaNs, go to the same task, so they move only once.
     """
-    rows = table.select(*[
-        F.when(F.col(f.name) == 0, F.lit("0")).otherwise(F.col(f.name).cast("string")).alias(f.name)
-        if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-        for f in table.schema.fields
-    ])
-    per_row = rows.repartition(*rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = table.repartition(*table.columns).groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),

@@ -1,6 +1,7 @@
 """Reports that count and sum, on a few invented rows with nulls, NaN, repeats and empty groups, worked out by hand."""
 
 import datetime as dt
+import struct
 
 from paddock import schemas
 from paddock.operators import analysis, quality
@@ -81,3 +82,12 @@ def test_positions_and_stints(spark):
     laps = [row(DriverNumber="1", Stint=1.0, LapNumber=n, Compound=c, LapTime=t, IsAccurate=ok) for n, c, t, ok in
             [(2.0, "HARD", 80, True), (1.0, "SOFT", 100, True), (1.0, "SOFT", 100, True), (3.0, "HARD", 10, False), (4.0, None, None, True), (None, "WET", 90, None)]]
     assert found(analysis.stint_summary(fx.frame(spark, schemas.SESSION_LAPS, laps)), 3) == [(1.0, 4, 1.0, 4.0, "SOFT", 90.0)]
+
+
+def test_zeros_of_either_sign_and_all_nans_repeat_each_other(spark):
+    other_nan = struct.unpack("<d", struct.pack("<Q", 0xFFF8000000000001))[0]
+    rows = [row(Speed=v, Time=t) for t in range(100) for v in (0.0, -0.0, NAN, other_nan, None, None, 1.5)]
+    counted = quality.repeated_feed_rows({"samples": fx.frame(spark, schemas.CAR_TELEMETRY, rows)})
+    assert found(counted) == [("samples", 700, 400, 300)]
+    none = quality.repeated_feed_rows({"none": fx.frame(spark, schemas.CAR_TELEMETRY, [])})
+    assert found(none) == [("none", 0, 0, 0)]

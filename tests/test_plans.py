@@ -78,6 +78,7 @@ def test_rows_are_spread_out_before_repeats_are_counted(spark, tables):
     plan = plan_of(quality.repeated_rows(Landing(spark, tables).telemetry(), "car_telemetry"))
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
     assert steps.index("Exchange") < steps.index("HashAggregate")
+    assert plan.count("hashpartitioning") == 1 and "as string" not in plan  # rows move once, as they are
 
 
 @pytest.mark.parametrize("name", ["lap_profiles", "laps_with_telemetry"])
